@@ -1,0 +1,56 @@
+-- Indicator mart over the stored bars, in plain SQL for DuckDB.
+-- Means come out as doubles there, so every value is snapped to 10 places
+-- before its final rounding, which makes doubles round like exact fractions.
+WITH staged AS (
+    SELECT ticker_id, fetched_at, adj_close, volume
+    FROM stored_bars
+    WHERE adj_close IS NOT NULL AND adj_close > 0 AND volume IS NOT NULL
+),
+lagged AS (
+    SELECT *, lag(adj_close) OVER (PARTITION BY ticker_id ORDER BY fetched_at) AS prev
+    FROM staged
+),
+returns AS (
+    SELECT *,
+        CASE WHEN prev IS NULL OR prev = 0 THEN NULL
+             ELSE round(CAST((adj_close - prev) / prev AS DECIMAL(38,10)), 3) END AS daily_return,
+        CASE WHEN prev IS NULL THEN 0 ELSE greatest(adj_close - prev, 0) END AS gain,
+        CASE WHEN prev IS NULL THEN 0 ELSE greatest(prev - adj_close, 0) END AS loss
+    FROM lagged
+),
+windows AS (
+    SELECT *,
+        avg(adj_close) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS m20,
+        avg(adj_close) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS m50,
+        avg(adj_close) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS m12,
+        avg(adj_close) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 25 PRECEDING AND CURRENT ROW) AS m26,
+        stddev_samp(adj_close) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sd20,
+        avg(volume) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS vmean,
+        stddev_samp(volume) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS vsd,
+        stddev_samp(daily_return) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS vol20,
+        avg(gain) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS g14,
+        avg(loss) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS l14
+    FROM returns
+),
+signal AS (
+    SELECT *,
+        avg(m12 - m26) OVER (PARTITION BY ticker_id ORDER BY fetched_at ROWS BETWEEN 8 PRECEDING AND CURRENT ROW) AS sig9
+    FROM windows
+)
+SELECT
+    ticker_id,
+    fetched_at,
+    CAST(round(CAST(m20 AS DECIMAL(38,10)), 4) AS DECIMAL(12,4)) AS sma_20,
+    CAST(round(CAST(m50 AS DECIMAL(38,10)), 4) AS DECIMAL(12,4)) AS sma_50,
+    CAST(round(CAST(m12 AS DECIMAL(38,10)), 4) AS DECIMAL(12,4)) AS ema_12,
+    CAST(round(CAST(m26 AS DECIMAL(38,10)), 4) AS DECIMAL(12,4)) AS ema_26,
+    CAST(round(CAST(CASE WHEN l14 = 0 THEN 100 ELSE 100 - 100 / (1 + g14 / l14) END AS DECIMAL(38,10)), 2) AS DECIMAL(6,2)) AS rsi_14,
+    CAST(round(CAST(m12 - m26 AS DECIMAL(38,10)), 4) AS DECIMAL(14,4)) AS macd_value,
+    CAST(round(CAST(sig9 AS DECIMAL(38,10)), 4) AS DECIMAL(14,4)) AS macd_signal,
+    CAST(round(CAST(m20 + 2 * sd20 AS DECIMAL(38,10)), 4) AS DECIMAL(14,4)) AS bb_upper,
+    CAST(round(CAST(m20 AS DECIMAL(38,10)), 4) AS DECIMAL(14,4)) AS bb_middle,
+    CAST(round(CAST(m20 - 2 * sd20 AS DECIMAL(38,10)), 4) AS DECIMAL(14,4)) AS bb_lower,
+    CAST(CASE WHEN vsd IS NULL OR vsd = 0 THEN NULL
+              ELSE round(CAST((volume - vmean) / vsd AS DECIMAL(38,10)), 4) END AS DECIMAL(8,4)) AS volume_zscore,
+    CAST(round(CAST(vol20 AS DECIMAL(38,10)), 6) AS DECIMAL(20,6)) AS volatility_20
+FROM signal
