@@ -10,20 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bar time notations the vendor sends. A naive time means UTC, so it is
-# read with an explicit "Z" appended; offsets and a trailing Z convert to UTC.
-_ZONED_PATTERNS = [
-    "yyyy-MM-dd HH:mm:ssXXX",
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-]
-
-
 def parse_bar_time(text: Column) -> Column:
-    """UTC instant of a vendor time string, or null when it does not parse."""
-    as_utc = F.concat(text, F.lit("Z"))
-    candidates = [F.try_to_timestamp(text, F.lit(p)) for p in _ZONED_PATTERNS]
-    candidates += [F.try_to_timestamp(as_utc, F.lit(p)) for p in _ZONED_PATTERNS]
-    return F.coalesce(*candidates)
+    """UTC instant of a vendor time string, or null when it does not parse.
+
+    Spark's timestamp cast reads ISO-8601 date-times with a space or ``T``,
+    with an offset (``-04:00``) or ``Z``, converting them to UTC; a time
+    without zone is read in the session time zone, which every job pins to
+    UTC. Impossible dates such as ``0000-00-00 00:00:00`` give null. Unlike
+    pattern parsing, a failed parse costs no exception.
+    """
+    return text.try_cast("timestamp")
 
 
 def parse_price(text: Column) -> Column:

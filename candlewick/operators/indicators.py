@@ -103,9 +103,28 @@ def _trailing(n: int) -> Window:
     return series_window().rowsBetween(-(n - 1), 0)
 
 
-def _mean(col: Column, n: int) -> Column:
-    frame = _trailing(n)
-    return mean_of(F.sum(col).over(frame), F.count(col).over(frame))
+def _running(col: Column) -> Column:
+    return F.sum(col).over(series_window().rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _frame_rows(n: int) -> Column:
+    """Rows in the trailing frame of n: the bar and up to n-1 before it."""
+    return F.least(F.col(POSITION) + 1, F.lit(n))
+
+
+def _trailing_sum(running: str, n: int) -> Column:
+    """Sum over the last n rows as a difference of running sums.
+
+    Exact for decimals and one addition per row, where a sliding frame
+    re-adds up to n values for every row. Own rows of a chunk always have
+    their full frame inside the chunk, or start their series there.
+    """
+    before = F.lag(F.col(running), n).over(series_window())
+    return F.col(running) - F.coalesce(before, F.lit(0))
+
+
+def _mean(running: str, n: int) -> Column:
+    return mean_of(_trailing_sum(running, n), _frame_rows(n))
 
 
 def bar_metrics(
@@ -124,7 +143,7 @@ def bar_metrics(
     p = F.col("adj_close")
     chunked = positioned_chunks(staged, periods.lookback(), chunk_rows)
 
-    step = chunked.withColumn("_prev", F.lag(p).over(w))
+    step = chunked.select("*", F.lag(p).over(w).alias("_prev"), _running(p).alias("_cum_p"))
     prev = F.col("_prev")
     change = p - prev
     step = step.select(
@@ -136,14 +155,22 @@ def bar_metrics(
         .otherwise(F.round(change / prev, 3))
         .cast("decimal(20,6)")
         .alias("daily_return"),
-        (_mean(p, periods.ema_fast) - _mean(p, periods.ema_slow)).alias("_macd"),
+        (_mean("_cum_p", periods.ema_fast) - _mean("_cum_p", periods.ema_slow))
+        .cast("decimal(30,18)")
+        .alias("_macd"),
+    )
+    step = step.select(
+        "*",
+        _running(F.col("gain")).alias("_cum_gain"),
+        _running(F.col("loss")).alias("_cum_loss"),
+        _running(F.col("_macd")).alias("_cum_macd"),
     )
 
-    rsi_gain = F.sum("gain").over(_trailing(periods.rsi))
-    rsi_loss = F.sum("loss").over(_trailing(periods.rsi))
+    rsi_gain = _trailing_sum("_cum_gain", periods.rsi)
+    rsi_loss = _trailing_sum("_cum_loss", periods.rsi)
     # Narrow operands keep 16 fractional digits through the band arithmetic;
     # wider ones make Spark drop digits and round twice.
-    band_mid = _mean(p, periods.bands).cast("decimal(28,16)")
+    band_mid = _mean("_cum_p", periods.bands).cast("decimal(28,16)")
     band_sd = F.stddev_samp(p).over(_trailing(periods.bands)).cast("decimal(28,16)")
     width = F.lit(periods.band_width).cast("decimal(4,0)")
     vol_frame = _trailing(periods.zscore)
@@ -152,16 +179,16 @@ def bar_metrics(
 
     step = step.select(
         "*",
-        round_snapped(_mean(p, periods.sma_short), 4).cast("decimal(12,4)").alias("sma_20"),
-        round_snapped(_mean(p, periods.sma_long), 4).cast("decimal(12,4)").alias("sma_50"),
-        round_snapped(_mean(p, periods.ema_fast), 4).cast("decimal(12,4)").alias("ema_12"),
-        round_snapped(_mean(p, periods.ema_slow), 4).cast("decimal(12,4)").alias("ema_26"),
+        round_snapped(_mean("_cum_p", periods.sma_short), 4).cast("decimal(12,4)").alias("sma_20"),
+        round_snapped(_mean("_cum_p", periods.sma_long), 4).cast("decimal(12,4)").alias("sma_50"),
+        round_snapped(_mean("_cum_p", periods.ema_fast), 4).cast("decimal(12,4)").alias("ema_12"),
+        round_snapped(_mean("_cum_p", periods.ema_slow), 4).cast("decimal(12,4)").alias("ema_26"),
         F.when(rsi_loss == 0, F.lit(100))
         .otherwise(ratio_percent(rsi_gain, rsi_gain + rsi_loss, 2))
         .cast("decimal(6,2)")
         .alias("rsi_14"),
         round_snapped(F.col("_macd"), 4).cast("decimal(14,4)").alias("macd_value"),
-        round_snapped(_mean(F.col("_macd"), periods.signal), 4)
+        round_snapped(_mean("_cum_macd", periods.signal), 4)
         .cast("decimal(14,4)")
         .alias("macd_signal"),
         round_snapped(band_mid + width * band_sd, 4).cast("decimal(14,4)").alias("bb_upper"),
@@ -178,7 +205,8 @@ def bar_metrics(
     step = step.withColumn(
         "macd_histogram", (F.col("macd_value") - F.col("macd_signal")).cast("decimal(14,4)")
     ).withColumn("prev_histogram", F.lag("macd_histogram").over(w))
-    return step.where(F.col(OWN)).drop("_prev", "_macd", CHUNK, OWN)
+    helpers = ["_prev", "_cum_p", "_macd", "_cum_gain", "_cum_loss", "_cum_macd"]
+    return step.where(F.col(OWN)).drop(*helpers, CHUNK, OWN)
 
 
 def price_mart(metrics: DataFrame) -> DataFrame:

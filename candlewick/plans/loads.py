@@ -13,8 +13,8 @@ from candlewick.operators import cleaning, loading, sessions, tickers
 from candlewick.operators.indicators import bar_metrics, indicator_mart, stage_prices
 from candlewick.operators.reports import latest_rows
 from candlewick.plans.marts import refresh_from_bars
-from candlewick.plans.storage import publish
-from candlewick.schemas import BAR_COLUMNS, INDICATOR_COLUMNS
+from candlewick.plans.storage import materialize, publish
+from candlewick.schemas import BAR_COLUMNS, INDICATOR_COLUMNS, INDICATOR_MART
 from candlewick.session import configure, run_dir
 from candlewick.sources.bar_store import MonthTable
 from candlewick.sources.tables import read_table
@@ -204,6 +204,8 @@ def run_load(
     Replaying the same landings writes nothing.
     """
     plan = loading.strict_load if policy == "strict" else loading.upsert_load
+    # Parsed rows feed the summary, the rejects and the writes: parse once.
+    parsed = materialize(parsed)
     result = plan(parsed, dim, store.read().select(*BAR_COLUMNS), now)
     summary = publish(result.summary, f"{run}/summary")
     rejected = publish(result.rejected, f"{run}/rejected")
@@ -315,7 +317,7 @@ def incremental_indicator_refresh(spark: SparkSession, base_dir: str) -> DataFra
     """
     run = run_dir(spark, "incremental")
     store = adopt_bar_table(spark, base_dir, f"{run}/bars")
-    mart = MonthTable(spark, f"{run}/fact_indicators", ["ticker_id", "fetched_at", *INDICATOR_COLUMNS])
+    mart = MonthTable(spark, f"{run}/fact_indicators", INDICATOR_MART)
     mart.write_all(indicator_mart(bar_metrics(stage_prices(store.read().select(*BAR_COLUMNS)))))
     outcome = run_load(_parsed(spark, base_dir), read_table(spark, base_dir, "ticker_dim"), store, run)
     rows = publish(

@@ -96,6 +96,8 @@ BAR_COLUMNS = [
 BAR_KEY = ["ticker_id", "fetched_at"]
 BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 
+BAR_TABLE = T.StructType([f for f in STORED_BARS.fields if f.name in BAR_COLUMNS])
+
 PRICE_MART_COLUMNS = [
     "ticker_id", "fetched_at", "open", "high", "low", "close",
     "adj_close", "volume", "daily_return",
@@ -107,6 +109,23 @@ INDICATOR_COLUMNS = [
     "volatility_20",
 ]
 
+INDICATOR_MART = T.StructType([
+    T.StructField("ticker_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("sma_20", T.DecimalType(12, 4)),
+    T.StructField("sma_50", T.DecimalType(12, 4)),
+    T.StructField("ema_12", T.DecimalType(12, 4)),
+    T.StructField("ema_26", T.DecimalType(12, 4)),
+    T.StructField("rsi_14", T.DecimalType(6, 2)),
+    T.StructField("macd_value", T.DecimalType(14, 4)),
+    T.StructField("macd_signal", T.DecimalType(14, 4)),
+    T.StructField("bb_upper", T.DecimalType(14, 4)),
+    T.StructField("bb_middle", T.DecimalType(14, 4)),
+    T.StructField("bb_lower", T.DecimalType(14, 4)),
+    T.StructField("volume_zscore", T.DecimalType(8, 4)),
+    T.StructField("volatility_20", T.DecimalType(20, 6)),
+])
+
 ALERT_COLUMNS = ["ticker_id", "fetched_at", "alert_type", "metric_value", "threshold"]
 
 # The seven alert names the alert mart may hold.

@@ -18,8 +18,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from candlewick.schemas import BAR_COLUMNS, BAR_KEY
+from candlewick.schemas import BAR_KEY, BAR_TABLE
 
 MONTH = "month"
 
@@ -46,26 +47,31 @@ class MonthTable:
         self,
         spark: SparkSession,
         path: str,
-        columns: Sequence[str] = tuple(BAR_COLUMNS),
+        schema: T.StructType = BAR_TABLE,
         key: Sequence[str] = tuple(BAR_KEY),
         time_col: str = "fetched_at",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.columns = list(columns)
+        self.schema = schema
+        self.columns = [f.name for f in schema.fields]
         self.key = list(key)
         self.time_col = time_col
 
+    def _reader(self, path: str) -> DataFrame:
+        full = T.StructType([*self.schema.fields, T.StructField(MONTH, T.StringType())])
+        return self.spark.read.schema(full).parquet(path)
+
     def exists(self) -> bool:
         try:
-            self.spark.read.parquet(self.path).schema
+            self._reader(self.path).columns
             return True
         except AnalysisException:
             return False
 
     def read(self) -> DataFrame:
         """All rows, with the ``month`` partition column."""
-        return self.spark.read.parquet(self.path).select(*self.columns, MONTH)
+        return self._reader(self.path).select(*self.columns, MONTH)
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """Rows with ``start <= time < end``, reading only overlapping months."""
@@ -118,6 +124,6 @@ class MonthTable:
             merged = incoming
         staged_path = f"{staging_dir.rstrip('/')}/merge"
         self._overwrite_months(self._layout(merged), staged_path)
-        staged = self.spark.read.parquet(staged_path).select(*self.columns, MONTH)
+        staged = self._reader(staged_path).select(*self.columns, MONTH)
         self._overwrite_months(staged, self.path)
         return months

@@ -30,7 +30,7 @@ from candlewick.operators import alerts as alert_ops
 from candlewick.operators import cleaning, loading
 from candlewick.operators.indicators import bar_metrics, stage_prices
 from candlewick.operators.reports import latest_rows
-from candlewick.plans.storage import publish
+from candlewick.plans.storage import materialize, publish
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY, VENDOR_BARS
 from candlewick.sources.bar_store import MonthTable
 
@@ -77,7 +77,7 @@ def process_batch(
     epoch_dir = f"{targets.work_dir}/epoch={epoch_id}"
     written = _committed(spark, f"{epoch_dir}/written")
     if written is None:
-        parsed = cleaning.parse_rows(cleaning.distinct_rows(batch))
+        parsed = materialize(cleaning.parse_rows(cleaning.distinct_rows(batch)))
         result = loading.strict_load(parsed, dim, targets.bars.read().select(*BAR_COLUMNS), now)
         publish(result.summary, f"{epoch_dir}/summary")
         publish(result.rejected, f"{epoch_dir}/rejected")

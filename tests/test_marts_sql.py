@@ -1,0 +1,34 @@
+"""The marts agree with plain SQL of the same definitions run by DuckDB."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from candlewick.operators.alerts import alerts
+from candlewick.operators.indicators import bar_metrics, indicator_mart, stage_prices
+from candlewick.sources.tables import read_table
+
+SQL_DIR = Path(__file__).resolve().parent.parent / "candlewick" / "plans"
+
+
+def _rows(rows):
+    out = set()
+    for r in rows:
+        out.add(tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v is not None and hasattr(v, "hour") else v for v in r))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_indicator_and_alert_marts_match_sql(spark, data_root, folder):
+    base = str(data_root / folder)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW stored_bars AS SELECT * FROM '{base}/stored_bars.parquet'")
+    indicator_sql = (SQL_DIR / "indicator_mart.sql").read_text()
+    alert_sql = (SQL_DIR / "alert_mart.sql").read_text().replace("({indicators})", f"({indicator_sql})")
+    metrics = bar_metrics(stage_prices(read_table(spark, base, "stored_bars")))
+    assert _rows(indicator_mart(metrics).collect()) == _rows(con.execute(indicator_sql).fetchall())
+    assert _rows(alerts(metrics).collect()) == _rows(con.execute(alert_sql).fetchall())
