@@ -68,8 +68,11 @@ def resolved_bars(parsed: DataFrame, responses: DataFrame) -> DataFrame:
     return typed_bars(parsed).join(resolved, "response_id")
 
 
-def response_watermarks(responses: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per resolved response, the watermark it is checked against (strict)."""
+def response_watermarks(responses: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per resolved response, the watermark it is checked against (strict).
+
+    ``marks`` holds (ticker_id, watermark): the newest stored bar per ticker.
+    """
     resolved = responses.where(F.col("ticker_id").isNotNull())
     scanned = running_max_before(
         resolved,
@@ -79,7 +82,7 @@ def response_watermarks(responses: DataFrame, stored: DataFrame) -> DataFrame:
         day_bucket("landed_at"),
         "prior_max",
     )
-    return scanned.join(watermarks(stored), "ticker_id", "left").select(
+    return scanned.join(marks, "ticker_id", "left").select(
         "response_id", "ticker_id",
         F.greatest(F.col("watermark"), F.col("prior_max")).alias("watermark_was"),
     )
@@ -101,11 +104,15 @@ def _as_written(rows: DataFrame, now: datetime | None) -> DataFrame:
 
 
 def strict_load(
-    parsed: DataFrame, dim: DataFrame, stored: DataFrame, now: datetime | None = None
+    parsed: DataFrame, dim: DataFrame, stored_marks: DataFrame, now: datetime | None = None
 ) -> LoadResult:
-    """Plan a strict load of parsed landed rows against the stored bars."""
+    """Plan a strict load of parsed landed rows.
+
+    ``stored_marks`` holds (ticker_id, watermark) of the bar table, e.g.
+    ``watermarks(stored)`` or the watermark table kept beside the bar table.
+    """
     responses = landed_responses(parsed, dim)
-    marks = response_watermarks(responses, stored)
+    marks = response_watermarks(responses, stored_marks)
     bars = typed_bars(parsed).join(marks, "response_id")
     fresh = bars.where(
         F.col("watermark_was").isNull() | (F.col("fetched_at") > F.col("watermark_was"))

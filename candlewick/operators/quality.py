@@ -119,8 +119,10 @@ def stale_tickers(
 
 def arrival_lag(stored: DataFrame) -> DataFrame:
     """Seconds from bar start to write time, truncated toward zero."""
-    micros = F.unix_micros("ingested_at") - F.unix_micros("fetched_at")
-    seconds = (micros / F.lit(1_000_000)).cast("decimal(38,6)").cast("long")
+    # Integral division truncates toward zero, also for negative lags.
+    seconds = F.expr(
+        "(unix_micros(ingested_at) - unix_micros(fetched_at)) div 1000000"
+    )
     return stored.select("ticker_id", "fetched_at", "ingested_at", seconds.alias("lag_seconds"))
 
 

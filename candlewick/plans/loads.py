@@ -16,7 +16,7 @@ from candlewick.plans.marts import refresh_from_bars
 from candlewick.plans.storage import materialize, publish
 from candlewick.schemas import BAR_COLUMNS, INDICATOR_COLUMNS, INDICATOR_MART
 from candlewick.session import configure, run_dir
-from candlewick.sources.bar_store import MonthTable
+from candlewick.sources.bar_store import MonthTable, month_label, previous_month
 from candlewick.sources.tables import read_table
 
 UTC = timezone.utc
@@ -203,10 +203,21 @@ def run_load(
     ``run`` first, then only the months those rows fall in are rewritten.
     Replaying the same landings writes nothing.
     """
-    plan = loading.strict_load if policy == "strict" else loading.upsert_load
     # Parsed rows feed the summary, the rejects and the writes: parse once.
     parsed = materialize(parsed)
-    result = plan(parsed, dim, store.read().select(*BAR_COLUMNS), now)
+    if policy == "strict":
+        result = loading.strict_load(parsed, dim, store.watermarks(), now)
+    else:
+        # Only the months the landed bars fall in can hold rows they replace.
+        months = [
+            r[0]
+            for r in cleaning.typed_bars(parsed)
+            .select(month_label(F.col("fetched_at")))
+            .distinct()
+            .collect()
+        ]
+        stored = store.read_months(months).select(*BAR_COLUMNS)
+        result = loading.upsert_load(parsed, dim, stored, now)
     summary = publish(result.summary, f"{run}/summary")
     rejected = publish(result.rejected, f"{run}/rejected")
     written = publish(result.written, f"{run}/written")
@@ -275,7 +286,7 @@ def lost_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = _parsed(spark, base_dir)
     dim = read_table(spark, base_dir, "ticker_dim")
     stored = read_table(spark, base_dir, "stored_bars")
-    strict = loading.strict_load(parsed, dim, stored)
+    strict = loading.strict_load(parsed, dim, tickers.watermarks(stored))
     responses = loading.landed_responses(parsed, dim)
     latest = loading.last_write_wins(loading.resolved_bars(parsed, responses))
     return loading.lost_corrections(stored, strict.written, latest)
@@ -294,19 +305,34 @@ def hourly_market_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_from_bars(store.read().select(*BAR_COLUMNS), f"{run}/marts")["alerts"]
 
 
-def affected_indicator_rows(bars: DataFrame, written: DataFrame, lookback: int = 49) -> DataFrame:
-    """Indicator rows of bars at or after each written ticker's first written bar.
+def affected_metrics(store: MonthTable, written: DataFrame, lookback: int = 49) -> DataFrame:
+    """Metrics of every staged bar at or after each written ticker's first
+    written bar, computed over those bars and at most ``lookback`` earlier
+    staged bars per ticker as context.
 
-    Reads those bars plus at most ``lookback`` earlier staged bars per ticker
-    as context; every indicator looks only backward, so the rows equal those
-    of a full rebuild.
+    Every indicator looks only backward, so the rows equal those of a full
+    rebuild. Only the months from the month before the earliest written bar
+    are read; a ticker with fewer context bars there is completed from
+    older months, read for those tickers alone.
     """
     first = written.groupBy("ticker_id").agg(F.min("fetched_at").alias("_first"))
-    staged = stage_prices(bars).join(first, "ticker_id")
-    fresh = staged.where(F.col("fetched_at") >= F.col("_first"))
-    context = latest_rows(staged.where(F.col("fetched_at") < F.col("_first")), lookback)
-    metrics = bar_metrics(fresh.unionByName(context).select(*BAR_COLUMNS, "_first"))
-    return indicator_mart(metrics.where(F.col("fetched_at") >= F.col("_first")))
+    earliest = first.agg(F.min(month_label(F.col("_first")))).first()[0]
+    if earliest is None:
+        return bar_metrics(stage_prices(store.read().select(*BAR_COLUMNS).limit(0)))
+    cutoff = previous_month(earliest)
+    recent = stage_prices(store.read_since(cutoff).select(*BAR_COLUMNS)).join(first, "ticker_id")
+    fresh = recent.where(F.col("fetched_at") >= F.col("_first"))
+    context = latest_rows(recent.where(F.col("fetched_at") < F.col("_first")), lookback)
+    short = (
+        first.join(context.groupBy("ticker_id").agg(F.count(F.lit(1)).alias("_n")), "ticker_id", "left")
+        .where(F.coalesce(F.col("_n"), F.lit(0)) < lookback)
+        .select("ticker_id", "_first")
+    )
+    if short.count() > 0:
+        older = stage_prices(store.read_before(cutoff).select(*BAR_COLUMNS)).join(short, "ticker_id")
+        context = latest_rows(context.unionByName(older), lookback)
+    metrics = bar_metrics(fresh.unionByName(context))
+    return metrics.where(F.col("fetched_at") >= F.col("_first")).drop("_first")
 
 
 def incremental_indicator_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,11 +343,11 @@ def incremental_indicator_refresh(spark: SparkSession, base_dir: str) -> DataFra
     """
     run = run_dir(spark, "incremental")
     store = adopt_bar_table(spark, base_dir, f"{run}/bars")
-    mart = MonthTable(spark, f"{run}/fact_indicators", INDICATOR_MART)
+    mart = MonthTable(spark, f"{run}/fact_indicators", INDICATOR_MART, track_latest=False)
     mart.write_all(indicator_mart(bar_metrics(stage_prices(store.read().select(*BAR_COLUMNS)))))
     outcome = run_load(_parsed(spark, base_dir), read_table(spark, base_dir, "ticker_dim"), store, run)
     rows = publish(
-        affected_indicator_rows(store.read().select(*BAR_COLUMNS), outcome["written"]),
+        indicator_mart(affected_metrics(store, outcome["written"])),
         f"{run}/affected_indicators",
     )
     mart.merge(rows, f"{run}/mart_staging")

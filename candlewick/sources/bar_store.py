@@ -40,6 +40,59 @@ def months_overlapping(start: datetime, end: datetime) -> tuple[str, str]:
     return month_of(start), month_of(last)
 
 
+def previous_month(label: str) -> str:
+    year, month = (int(x) for x in label.split("_"))
+    year, month = (year - 1, 12) if month == 1 else (year, month - 1)
+    return f"{year:04d}_{month:02d}"
+
+
+class LatestTimes:
+    """Latest time per entity, kept beside a month table (one row per ticker).
+
+    Loads need every ticker's newest bar time. Aggregating it from the bar
+    table would scan the whole history on every load; this small table is
+    advanced with each merge instead and rebuilt from the bars when missing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, entity: str, time_col: str):
+        self.spark = spark
+        self.path = path
+        self.entity = entity
+        self.time_col = time_col
+
+    def _schema(self) -> T.StructType:
+        return T.StructType([
+            T.StructField(self.entity, T.LongType()),
+            T.StructField("watermark", T.TimestampType()),
+        ])
+
+    def read(self) -> DataFrame | None:
+        try:
+            df = self.spark.read.schema(self._schema()).parquet(self.path)
+            df.columns
+            return df
+        except AnalysisException:
+            return None
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.entity).agg(F.max(self.time_col).alias("watermark"))
+
+    def rebuild(self, rows: DataFrame) -> DataFrame:
+        self._latest(rows).coalesce(1).write.mode("overwrite").parquet(self.path)
+        return self.read()
+
+    def advance(self, written: DataFrame) -> None:
+        """Fold the newest times of ``written`` into the table."""
+        current = self.read()
+        fresh = self._latest(written)
+        if current is not None:
+            fresh = current.unionByName(fresh).groupBy(self.entity).agg(
+                F.max("watermark").alias("watermark")
+            )
+        # Checkpointed first, so the overwrite never reads the files it replaces.
+        fresh.coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(self.path)
+
+
 class MonthTable:
     """A month-partitioned Parquet table with a unique key."""
 
@@ -50,6 +103,7 @@ class MonthTable:
         schema: T.StructType = BAR_TABLE,
         key: Sequence[str] = tuple(BAR_KEY),
         time_col: str = "fetched_at",
+        track_latest: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -57,6 +111,28 @@ class MonthTable:
         self.columns = [f.name for f in schema.fields]
         self.key = list(key)
         self.time_col = time_col
+        self.latest_times = (
+            LatestTimes(spark, f"{self.path}_watermarks", self.key[0], time_col)
+            if track_latest else None
+        )
+
+    def watermarks(self) -> DataFrame:
+        """(entity, watermark): the newest time per entity (first key column)."""
+        if self.latest_times is None:
+            raise ValueError("this table does not track its latest times")
+        marks = self.latest_times.read()
+        return marks if marks is not None else self.latest_times.rebuild(self.read())
+
+    def read_months(self, months: Sequence[str]) -> DataFrame:
+        """Rows of the given months only (partition pruning)."""
+        return self.read().where(F.col(MONTH).isin(list(months)))
+
+    def read_since(self, first_month: str) -> DataFrame:
+        """Rows of ``first_month`` and later months."""
+        return self.read().where(F.col(MONTH) >= first_month)
+
+    def read_before(self, month: str) -> DataFrame:
+        return self.read().where(F.col(MONTH) < month)
 
     def _reader(self, path: str) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField(MONTH, T.StringType())])
@@ -100,6 +176,8 @@ class MonthTable:
     def write_all(self, df: DataFrame) -> None:
         """Write every month present in ``df``, replacing those months."""
         self._overwrite_months(self._layout(df), self.path)
+        if self.latest_times is not None:
+            self.latest_times.rebuild(self.read())
 
     def merge(self, updates: DataFrame, staging_dir: str) -> list[str]:
         """Replace rows by key with ``updates``, rewriting only touched months.
@@ -126,4 +204,6 @@ class MonthTable:
         self._overwrite_months(self._layout(merged), staged_path)
         staged = self._reader(staged_path).select(*self.columns, MONTH)
         self._overwrite_months(staged, self.path)
+        if self.latest_times is not None:
+            self.latest_times.advance(incoming)
         return months

@@ -28,10 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators import alerts as alert_ops
 from candlewick.operators import cleaning, loading
-from candlewick.operators.indicators import bar_metrics, stage_prices
-from candlewick.operators.reports import latest_rows
+from candlewick.plans.loads import affected_metrics
 from candlewick.plans.storage import materialize, publish
-from candlewick.schemas import BAR_COLUMNS, BAR_KEY, VENDOR_BARS
+from candlewick.schemas import BAR_KEY, VENDOR_BARS
 from candlewick.sources.bar_store import MonthTable
 
 
@@ -54,17 +53,6 @@ def _committed(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _tail_metrics(bars: DataFrame, written: DataFrame, lookback: int = 49) -> DataFrame:
-    """Metrics of the bars at or after each written ticker's first written bar,
-    computed with at most ``lookback`` earlier staged bars as context."""
-    first = written.groupBy("ticker_id").agg(F.min("fetched_at").alias("_first"))
-    staged = stage_prices(bars).join(first, "ticker_id")
-    fresh = staged.where(F.col("fetched_at") >= F.col("_first"))
-    context = latest_rows(staged.where(F.col("fetched_at") < F.col("_first")), lookback)
-    metrics = bar_metrics(fresh.unionByName(context))
-    return metrics.where(F.col("fetched_at") >= F.col("_first"))
-
-
 def process_batch(
     batch: DataFrame,
     epoch_id: int,
@@ -78,7 +66,7 @@ def process_batch(
     written = _committed(spark, f"{epoch_dir}/written")
     if written is None:
         parsed = materialize(cleaning.parse_rows(cleaning.distinct_rows(batch)))
-        result = loading.strict_load(parsed, dim, targets.bars.read().select(*BAR_COLUMNS), now)
+        result = loading.strict_load(parsed, dim, targets.bars.watermarks(), now)
         publish(result.summary, f"{epoch_dir}/summary")
         publish(result.rejected, f"{epoch_dir}/rejected")
         written = publish(result.written, f"{epoch_dir}/written")
@@ -86,10 +74,7 @@ def process_batch(
         return
     if targets.indicators is None and targets.alerts_dir is None:
         return
-    metrics = publish(
-        _tail_metrics(targets.bars.read().select(*BAR_COLUMNS), written),
-        f"{epoch_dir}/metrics",
-    )
+    metrics = publish(affected_metrics(targets.bars, written), f"{epoch_dir}/metrics")
     if targets.indicators is not None:
         targets.indicators.merge(
             metrics.select(*targets.indicators.columns), f"{epoch_dir}/indicator_staging"

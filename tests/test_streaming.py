@@ -43,7 +43,7 @@ def test_stream_with_restart_equals_batch(spark, data_root, scratch):
 
     store = MonthTable(spark, f"{scratch}/bars")
     store.write_all(stored_bars)
-    mart = MonthTable(spark, f"{scratch}/indicators", INDICATOR_MART)
+    mart = MonthTable(spark, f"{scratch}/indicators", INDICATOR_MART, track_latest=False)
     mart.write_all(indicator_mart(bar_metrics(stage_prices(stored_bars))))
     targets = StreamTargets(store, f"{scratch}/epochs", mart, f"{scratch}/alerts")
     first = start_load_stream(spark, f"{landing}/in", tickers, targets, f"{scratch}/cp", max_files_per_trigger=1)
