@@ -1,15 +1,18 @@
-"""Decimal arithmetic that rounds like exact fractions.
-
-Prices are decimals and every mean is computed as ``sum / count`` on
-decimals, so Spark keeps about 20 fractional digits. All rounding is half
-away from zero (``round``, never ``bround``).
-
-A few quantities are means of means (the MACD signal averages nine
-differences of two means). Their digits beyond the 20th are lost, so a value
-that is exactly halfway between two 4-place numbers can come out a hair
-below the tie. ``round_snapped`` first rounds to 12 places, which restores
-the exact tie; a genuine non-tie value of these formulas is at least 1e-8
-away from a tie, far more than 12 places can disturb.
+"""Exact rounding of decimal quantities.
+
+Prices are ``decimal(12,4)``. Most indicator values are ratios of integers
+once prices are read in units of 0.0001 (``units``): a mean is a sum of
+units over a row count, RSI is a ratio of unit sums, a return is a unit
+difference over a unit price. ``half_away_ratio`` rounds such a ratio of
+longs to an integer, half away from zero, with integer division only, so
+the result equals exact-fraction rounding and stays on Spark's long
+arithmetic instead of 38-digit decimal division.
+
+A few quantities are means of non-terminating fractions (the MACD signal
+averages nine differences of two means). They are computed as decimals with
+18 or more fractional digits; ``round_snapped`` first rounds to 12 places,
+which restores an exact tie that the truncated digits left a hair below,
+and a genuine non-tie value of these formulas is at least 1e-8 from a tie.
 """
 
 from __future__ import annotations
@@ -18,6 +21,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SNAP_SCALE = 12
+PRICE_SCALE = 4
+
+
+def units(price: Column, scale: int = PRICE_SCALE) -> Column:
+    """A decimal with ``scale`` places as a whole number of its last unit."""
+    return (price * F.lit(10**scale)).cast("long")
+
+
+def half_away_ratio(numerator: str, denominator: str) -> Column:
+    """Named long columns ``numerator / denominator`` (denominator > 0),
+    rounded half away from zero, by integral division."""
+    n, d = numerator, denominator
+    return F.expr(
+        f"CASE WHEN {n} < 0 THEN -((2 * abs({n}) + {d}) div (2 * {d})) "
+        f"ELSE (2 * {n} + {d}) div (2 * {d}) END"
+    )
+
+
+def from_units(value: Column, precision: int, scale: int = PRICE_SCALE) -> Column:
+    """A whole number of 10^-scale units back as ``decimal(precision, scale)``.
+
+    The long-to-double quotient is the correctly rounded value, whose
+    shortest decimal form (what Spark casts) is the exact decimal.
+    """
+    return (value / F.lit(float(10**scale))).cast(f"decimal({precision},{scale})")
 
 
 def round_snapped(col: Column, places: int, snap_scale: int = SNAP_SCALE) -> Column:
@@ -28,13 +56,3 @@ def round_snapped(col: Column, places: int, snap_scale: int = SNAP_SCALE) -> Col
 def mean_of(sum_col: Column, count_col: Column) -> Column:
     """Exact decimal mean: a decimal sum divided by a row count."""
     return sum_col / count_col.cast("decimal(20,0)")
-
-
-def ratio_percent(part: Column, whole: Column, places: int) -> Column:
-    """``100 * part / whole`` rounded half away from zero.
-
-    Operands are narrowed to ``decimal(16,4)`` so the quotient keeps 18
-    fractional digits, enough to decide every tie of a 2-place result.
-    """
-    numerator = part.cast("decimal(16,4)") * F.lit(100).cast("decimal(3,0)")
-    return F.round(numerator / whole.cast("decimal(17,4)"), places)

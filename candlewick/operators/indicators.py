@@ -30,7 +30,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.numeric import mean_of, ratio_percent, round_snapped
+from candlewick.functions.numeric import (
+    PRICE_SCALE,
+    from_units,
+    half_away_ratio,
+    mean_of,
+    round_snapped,
+    units,
+)
 from candlewick.operators.sequence import (
     CHUNK,
     OWN,
@@ -109,22 +116,18 @@ def _running(col: Column) -> Column:
 
 def _frame_rows(n: int) -> Column:
     """Rows in the trailing frame of n: the bar and up to n-1 before it."""
-    return F.least(F.col(POSITION) + 1, F.lit(n))
+    return F.least(F.col(POSITION) + 1, F.lit(n)).cast("long")
 
 
-def _trailing_sum(running: str, n: int) -> Column:
-    """Sum over the last n rows as a difference of running sums.
+def _before(running: str, n: int) -> Column:
+    """The running sum n rows back (0 before the series starts).
 
-    Exact for decimals and one addition per row, where a sliding frame
-    re-adds up to n values for every row. Own rows of a chunk always have
-    their full frame inside the chunk, or start their series there.
+    A trailing sum is the running sum minus this: exact, and one addition
+    per row where a sliding frame re-adds up to n values for every row. Own
+    rows of a chunk always have their full frame inside the chunk, or start
+    their series there.
     """
-    before = F.lag(F.col(running), n).over(series_window())
-    return F.col(running) - F.coalesce(before, F.lit(0))
-
-
-def _mean(running: str, n: int) -> Column:
-    return mean_of(_trailing_sum(running, n), _frame_rows(n))
+    return F.coalesce(F.lag(F.col(running), n).over(series_window()), F.lit(0))
 
 
 def bar_metrics(
@@ -138,12 +141,18 @@ def bar_metrics(
     ``daily_return``, the twelve indicator columns, ``macd_histogram`` and
     ``prev_histogram``. Callers select what they need; unused windows are
     pruned by the optimizer.
+
+    Prices are handled as whole 0.0001 units (longs): trailing sums are
+    differences of running sums and every rounding is an exact integer
+    ratio. Only the MACD signal, a mean of fractions, uses wide decimals.
     """
     w = series_window()
+    q = periods
     p = F.col("adj_close")
-    chunked = positioned_chunks(staged, periods.lookback(), chunk_rows)
+    chunked = positioned_chunks(staged, q.lookback(), chunk_rows).withColumn("_p", units(p))
 
-    step = chunked.select("*", F.lag(p).over(w).alias("_prev"), _running(p).alias("_cum_p"))
+    # Layer 1: previous price and the running sum of prices.
+    step = chunked.select("*", F.lag(p).over(w).alias("_prev"), _running(F.col("_p")).alias("_cum_p"))
     prev = F.col("_prev")
     change = p - prev
     step = step.select(
@@ -151,62 +160,93 @@ def bar_metrics(
         change.cast("decimal(13,4)").alias("price_change"),
         F.greatest(change, F.lit(0)).cast("decimal(13,4)").alias("gain"),
         F.greatest(-change, F.lit(0)).cast("decimal(13,4)").alias("loss"),
-        F.when(prev.isNull() | (prev == 0), F.lit(None))
-        .otherwise(F.round(change / prev, 3))
-        .cast("decimal(20,6)")
-        .alias("daily_return"),
-        (_mean("_cum_p", periods.ema_fast) - _mean("_cum_p", periods.ema_slow))
-        .cast("decimal(30,18)")
-        .alias("_macd"),
+        units(prev).alias("_q"),
+        ((F.col("_p") - units(prev)) * 1000).alias("_ret_num"),
     )
     step = step.select(
         "*",
-        _running(F.col("gain")).alias("_cum_gain"),
-        _running(F.col("loss")).alias("_cum_loss"),
-        _running(F.col("_macd")).alias("_cum_macd"),
+        F.when(prev.isNull() | (prev == 0), F.lit(None))
+        .otherwise(half_away_ratio("_ret_num", "_q"))
+        .alias("_ret"),
+        units(F.col("gain")).alias("_gain"),
+        units(F.col("loss")).alias("_loss"),
+    ).withColumn("daily_return", from_units(F.col("_ret"), 20, 3).cast("decimal(20,6)"))
+
+    # Layer 2: trailing price sums, running gain and loss sums, deviations.
+    spans = sorted({q.sma_short, q.sma_long, q.ema_fast, q.ema_slow, q.bands})
+    vol_frame = _trailing(q.zscore)
+    step = step.select(
+        "*",
+        *[(F.col("_cum_p") - _before("_cum_p", n)).alias(f"_s{n}") for n in spans],
+        *[_frame_rows(n).alias(f"_n{n}") for n in spans],
+        _running(F.col("_gain")).alias("_cum_gain"),
+        _running(F.col("_loss")).alias("_cum_loss"),
+        F.stddev_samp(p).over(_trailing(q.bands)).alias("_band_sd"),
+        F.avg("volume").over(vol_frame).alias("_vol_mean"),
+        F.stddev_samp("volume").over(vol_frame).alias("_vol_sd"),
+        F.stddev_samp("daily_return").over(_trailing(q.volatility)).alias("_ret_sd"),
     )
 
-    rsi_gain = _trailing_sum("_cum_gain", periods.rsi)
-    rsi_loss = _trailing_sum("_cum_loss", periods.rsi)
-    # Narrow operands keep 16 fractional digits through the band arithmetic;
-    # wider ones make Spark drop digits and round twice.
-    band_mid = _mean("_cum_p", periods.bands).cast("decimal(28,16)")
-    band_sd = F.stddev_samp(p).over(_trailing(periods.bands)).cast("decimal(28,16)")
-    width = F.lit(periods.band_width).cast("decimal(4,0)")
-    vol_frame = _trailing(periods.zscore)
-    vol_mean = F.avg("volume").over(vol_frame)
-    vol_sd = F.stddev_samp("volume").over(vol_frame)
+    def mean_units(n: int) -> Column:
+        return half_away_ratio(f"_s{n}", f"_n{n}")
 
+    fast, slow = q.ema_fast, q.ema_slow
+    step = step.select(
+        "*",
+        (F.col(f"_s{fast}") * F.col(f"_n{slow}") - F.col(f"_s{slow}") * F.col(f"_n{fast}")).alias("_u_num"),
+        (F.col(f"_n{fast}") * F.col(f"_n{slow}")).alias("_u_den"),
+    )
     step = step.select(
         "*",
-        round_snapped(_mean("_cum_p", periods.sma_short), 4).cast("decimal(12,4)").alias("sma_20"),
-        round_snapped(_mean("_cum_p", periods.sma_long), 4).cast("decimal(12,4)").alias("sma_50"),
-        round_snapped(_mean("_cum_p", periods.ema_fast), 4).cast("decimal(12,4)").alias("ema_12"),
-        round_snapped(_mean("_cum_p", periods.ema_slow), 4).cast("decimal(12,4)").alias("ema_26"),
-        F.when(rsi_loss == 0, F.lit(100))
-        .otherwise(ratio_percent(rsi_gain, rsi_gain + rsi_loss, 2))
+        from_units(mean_units(q.sma_short), 12).alias("sma_20"),
+        from_units(mean_units(q.sma_long), 12).alias("sma_50"),
+        from_units(mean_units(fast), 12).alias("ema_12"),
+        from_units(mean_units(slow), 12).alias("ema_26"),
+        from_units(mean_units(q.bands), 14).alias("bb_middle"),
+        from_units(half_away_ratio("_u_num", "_u_den"), 14).alias("macd_value"),
+        # Unrounded MACD in price units, 18 fractional digits, for the signal.
+        (F.col("_u_num").cast("decimal(24,0)") / F.col("_u_den").cast("decimal(10,0)")
+         / F.lit(10**PRICE_SCALE).cast("decimal(5,0)")).cast("decimal(38,18)").alias("_macd"),
+    )
+
+    # Layer 3: trailing gain and loss sums, running MACD sum.
+    step = step.select(
+        "*",
+        (F.col("_cum_gain") - _before("_cum_gain", q.rsi)).alias("_g"),
+        (F.col("_cum_loss") - _before("_cum_loss", q.rsi)).alias("_l"),
+        _running(F.col("_macd")).alias("_cum_macd"),
+    )
+    step = step.select(
+        "*", (F.col("_g") * 10000).alias("_rsi_num"), (F.col("_g") + F.col("_l")).alias("_rsi_den")
+    )
+    band_mid = F.col(f"_s{q.bands}") / (F.col(f"_n{q.bands}") * F.lit(float(10**PRICE_SCALE)))
+    band_width = F.lit(float(q.band_width)) * F.col("_band_sd")
+    step = step.select(
+        "*",
+        F.when(F.col("_l") == 0, F.lit(100))
+        .otherwise(from_units(half_away_ratio("_rsi_num", "_rsi_den"), 8, 2))
         .cast("decimal(6,2)")
         .alias("rsi_14"),
-        round_snapped(F.col("_macd"), 4).cast("decimal(14,4)").alias("macd_value"),
-        round_snapped(_mean("_cum_macd", periods.signal), 4)
-        .cast("decimal(14,4)")
-        .alias("macd_signal"),
-        round_snapped(band_mid + width * band_sd, 4).cast("decimal(14,4)").alias("bb_upper"),
-        round_snapped(band_mid, 4).cast("decimal(14,4)").alias("bb_middle"),
-        round_snapped(band_mid - width * band_sd, 4).cast("decimal(14,4)").alias("bb_lower"),
-        F.when(vol_sd.isNull() | (vol_sd == 0), F.lit(None))
-        .otherwise(F.round((F.col("volume") - vol_mean) / vol_sd, 4))
+        F.round(band_mid + band_width, 4).cast("decimal(14,4)").alias("bb_upper"),
+        F.round(band_mid - band_width, 4).cast("decimal(14,4)").alias("bb_lower"),
+        F.when(F.col("_vol_sd").isNull() | (F.col("_vol_sd") == 0), F.lit(None))
+        .otherwise(F.round((F.col("volume") - F.col("_vol_mean")) / F.col("_vol_sd"), 4))
         .cast("decimal(8,4)")
         .alias("volume_zscore"),
-        F.round(F.stddev_samp("daily_return").over(_trailing(periods.volatility)), 6)
-        .cast("decimal(20,6)")
-        .alias("volatility_20"),
+        F.round(F.col("_ret_sd"), 6).cast("decimal(20,6)").alias("volatility_20"),
+    )
+
+    # Layer 4: trailing MACD sum for the signal; layer 5: previous histogram.
+    signal_sum = F.col("_cum_macd") - _before("_cum_macd", q.signal)
+    step = step.withColumn(
+        "macd_signal",
+        round_snapped(mean_of(signal_sum, _frame_rows(q.signal)), 4).cast("decimal(14,4)"),
     )
     step = step.withColumn(
         "macd_histogram", (F.col("macd_value") - F.col("macd_signal")).cast("decimal(14,4)")
     ).withColumn("prev_histogram", F.lag("macd_histogram").over(w))
-    helpers = ["_prev", "_cum_p", "_macd", "_cum_gain", "_cum_loss", "_cum_macd"]
-    return step.where(F.col(OWN)).drop(*helpers, CHUNK, OWN)
+    helpers = [c for c in step.columns if c.startswith("_") and c not in staged.columns]
+    return step.where(F.col(OWN)).drop(*helpers)
 
 
 def price_mart(metrics: DataFrame) -> DataFrame:
