@@ -9,7 +9,7 @@ A response holds at most a few hundred rows, so this key never skews.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.parsing import parse_bar_time, parse_price, parse_volume
@@ -38,11 +38,18 @@ def parse_rows(rows: DataFrame) -> DataFrame:
     bad_price = F.lit(False)
     for c in PRICE_FIELDS:
         bad_price = bad_price | F.col(f"_{c}").isNull()
-    return typed.withColumn(
+    with_reason = typed.withColumn(
         "reason",
         F.when(F.col("fetched_at").isNull(), F.lit("bad_time"))
         .when(bad_price, F.lit("bad_price")),
     )
+    # A bar time repeated inside one response: the row with the highest seq
+    # is the one a load writes. The window runs on rows already partitioned
+    # by response_id, so it needs no shuffle of its own.
+    same_bar = Window.partitionBy("response_id", "fetched_at")
+    valid = F.col("reason").isNull()
+    newest_seq = F.max(F.when(valid, F.col("seq"))).over(same_bar)
+    return with_reason.withColumn("last_in_response", valid & (F.col("seq") == newest_seq))
 
 
 def typed_bars(parsed: DataFrame) -> DataFrame:
@@ -52,6 +59,7 @@ def typed_bars(parsed: DataFrame) -> DataFrame:
         F.col("_open").alias("open"), F.col("_high").alias("high"),
         F.col("_low").alias("low"), F.col("_close").alias("close"),
         F.col("_close").alias("adj_close"), F.col("_volume").alias("volume"),
+        "last_in_response",
     )
 
 

@@ -40,8 +40,9 @@ class LoadResult:
 def landed_responses(parsed: DataFrame, dim: DataFrame) -> DataFrame:
     """One row per response: symbol, landed_at, row count, newest valid bar,
     resolved ticker_id (null if rejected) and resolution status."""
-    per_response = parsed.groupBy("response_id").agg(
-        F.min("symbol").alias("symbol"),
+    # A response is one fetch of one symbol, so grouping by the symbol too
+    # changes nothing and keeps the aggregation hash-based.
+    per_response = parsed.groupBy("response_id", "symbol").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("bars"),
         F.max(F.when(F.col("reason").isNull(), F.col("fetched_at"))).alias("max_valid"),
@@ -104,14 +105,19 @@ def _as_written(rows: DataFrame, now: datetime | None) -> DataFrame:
 
 
 def strict_load(
-    parsed: DataFrame, dim: DataFrame, stored_marks: DataFrame, now: datetime | None = None
+    parsed: DataFrame,
+    dim: DataFrame,
+    stored_marks: DataFrame,
+    now: datetime | None = None,
+    responses: DataFrame | None = None,
 ) -> LoadResult:
     """Plan a strict load of parsed landed rows.
 
     ``stored_marks`` holds (ticker_id, watermark) of the bar table, e.g.
     ``watermarks(stored)`` or the watermark table kept beside the bar table.
+    ``responses`` may pass ``landed_responses`` already computed.
     """
-    responses = landed_responses(parsed, dim)
+    responses = landed_responses(parsed, dim) if responses is None else responses
     marks = response_watermarks(responses, stored_marks)
     bars = typed_bars(parsed).join(marks, "response_id")
     fresh = bars.where(
@@ -135,12 +141,7 @@ def strict_load(
         )
     )
     # A bar time repeated inside one response keeps the row with the highest seq.
-    latest_in_response = fresh.groupBy("response_id", "ticker_id", "fetched_at").agg(
-        F.max_by(F.struct(*BAR_VALUES), "seq").alias("bar")
-    )
-    written = _as_written(
-        latest_in_response.select("ticker_id", "fetched_at", "bar.*"), now
-    )
+    written = _as_written(fresh.where(F.col("last_in_response")), now)
     return LoadResult(written, summary, rejected_responses(responses))
 
 
@@ -173,14 +174,18 @@ def changed_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def upsert_load(
-    parsed: DataFrame, dim: DataFrame, stored: DataFrame, now: datetime | None = None
+    parsed: DataFrame,
+    dim: DataFrame,
+    stored: DataFrame,
+    now: datetime | None = None,
+    responses: DataFrame | None = None,
 ) -> LoadResult:
     """Plan an upsert load: every valid bar of a resolved response, latest copy wins.
 
     Rows equal to what is stored are not rewritten, so replaying the same
     landings changes nothing.
     """
-    responses = landed_responses(parsed, dim)
+    responses = landed_responses(parsed, dim) if responses is None else responses
     latest = last_write_wins(resolved_bars(parsed, responses))
     written = _as_written(changed_rows(latest.drop("response_id"), stored), now)
     counts = (

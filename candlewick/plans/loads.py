@@ -54,7 +54,7 @@ def clean_vendor_bars(spark: SparkSession, base_dir: str, quarantine_dir: str |
     parsed = _parsed(spark, base_dir)
     target = quarantine_dir or f"{run_dir(spark, 'quarantine')}/malformed_rows"
     cleaning.malformed_rows(parsed).write.mode("overwrite").parquet(target)
-    return cleaning.typed_bars(parsed)
+    return cleaning.typed_bars(parsed).drop("last_in_response")
 
 
 def malformed_bar_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,10 +203,12 @@ def run_load(
     ``run`` first, then only the months those rows fall in are rewritten.
     Replaying the same landings writes nothing.
     """
-    # Parsed rows feed the summary, the rejects and the writes: parse once.
+    # Parsed rows feed the summary, the rejects and the writes: parse once,
+    # and summarise the responses (a small table) once.
     parsed = materialize(parsed)
+    responses = materialize(loading.landed_responses(parsed, dim))
     if policy == "strict":
-        result = loading.strict_load(parsed, dim, store.watermarks(), now)
+        result = loading.strict_load(parsed, dim, store.watermarks(), now, responses)
     else:
         # Only the months the landed bars fall in can hold rows they replace.
         months = [
@@ -217,7 +219,7 @@ def run_load(
             .collect()
         ]
         stored = store.read_months(months).select(*BAR_COLUMNS)
-        result = loading.upsert_load(parsed, dim, stored, now)
+        result = loading.upsert_load(parsed, dim, stored, now, responses)
     summary = publish(result.summary, f"{run}/summary")
     rejected = publish(result.rejected, f"{run}/rejected")
     written = publish(result.written, f"{run}/written")
