@@ -90,15 +90,15 @@ def coerced_volumes(parsed: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(vendor: DataFrame) -> DataFrame:
     """Responses whose rows arrived more than once, with the largest repeat count."""
-    per_row = vendor.groupBy("response_id", "seq").agg(
+    # Copies share the response's symbol, so it is a grouping key here,
+    # which keeps both aggregations hash-based.
+    per_row = vendor.groupBy("response_id", "symbol", "seq").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min("symbol").alias("symbol"),
         F.min("landed_at").alias("landed_at"),
     )
     return (
-        per_row.groupBy("response_id")
+        per_row.groupBy("response_id", "symbol")
         .agg(
-            F.min("symbol").alias("symbol"),
             F.min("landed_at").alias("landed_at"),
             F.count(F.lit(1)).alias("bars"),
             F.max("copies").alias("copies"),

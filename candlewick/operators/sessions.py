@@ -13,10 +13,12 @@ from candlewick.functions.market_time import in_regular_hours, local_date
 
 
 def landed_responses(vendor: DataFrame) -> DataFrame:
-    """One row per response_id with its symbol and landing time."""
-    return vendor.groupBy("response_id").agg(
-        F.min("symbol").alias("symbol"), F.min("landed_at").alias("landed_at")
-    )
+    """One row per response_id with its symbol and landing time.
+
+    A response is one fetch of one symbol; grouping by the symbol as well
+    keeps the aggregation hash-based (no string aggregation buffer).
+    """
+    return vendor.groupBy("response_id", "symbol").agg(F.min("landed_at").alias("landed_at"))
 
 
 def market_hours_flag(responses: DataFrame) -> DataFrame:

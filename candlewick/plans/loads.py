@@ -51,7 +51,7 @@ def clean_vendor_bars(spark: SparkSession, base_dir: str, quarantine_dir: str |
     The malformed rows, with their response and position, are written to
     ``quarantine_dir`` (a fresh folder below the shared folder by default).
     """
-    parsed = _parsed(spark, base_dir)
+    parsed = materialize(_parsed(spark, base_dir))
     target = quarantine_dir or f"{run_dir(spark, 'quarantine')}/malformed_rows"
     cleaning.malformed_rows(parsed).write.mode("overwrite").parquet(target)
     return cleaning.typed_bars(parsed).drop("last_in_response")
