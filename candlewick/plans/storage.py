@@ -11,6 +11,19 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def publish_model(df: DataFrame, name: str, kind: str, root: str | None = None) -> DataFrame:
+    """Publish a model as a session view (``kind='view'``) or as a table
+    replaced in full under ``root`` (``kind='table'``)."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        if root is None:
+            raise ValueError("a table model needs a root folder")
+        return publish(df, f"{root.rstrip('/')}/{name}")
+    raise ValueError(f"unknown model kind: {kind}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
 
