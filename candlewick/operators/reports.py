@@ -126,3 +126,43 @@ def pending_alert_notices(alert_rows: DataFrame, dim: DataFrame, sends: DataFram
         .join(dim.select("ticker_id", "symbol"), "ticker_id", "left")
         .select("ticker_id", "fetched_at", "alert_type", "metric_value", "threshold", "symbol")
     )
+
+
+def watchlist_overview(entries: DataFrame, dim: DataFrame, overview: DataFrame) -> DataFrame:
+    """Each watchlist's entries with the latest overview of their ticker.
+
+    ``entries`` holds (watchlist_id, owner, symbol) as typed; symbols match
+    active tickers exactly. Entries that match none keep null values and
+    status 'unknown'.
+    """
+    active = dim.where(F.col("is_active")).select("symbol", "ticker_id")
+    latest = overview.drop("symbol")
+    return (
+        entries.join(active, "symbol", "left")
+        .join(latest, "ticker_id", "left")
+        .select(
+            "watchlist_id", "owner", "symbol", "ticker_id", "fetched_at", "adj_close",
+            "daily_return", "rsi_14", "volume_zscore",
+            F.when(F.col("ticker_id").isNull(), F.lit("unknown"))
+            .when(F.col("fetched_at").isNull(), F.lit("no_bars"))
+            .otherwise(F.lit("ok"))
+            .alias("status"),
+        )
+    )
+
+
+def notice_latency(sends: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per alert type and channel: notices, and seconds from bar start to send
+    (median and 95th percentile from a bounded sketch, and the maximum)."""
+    delay = F.expr("(unix_micros(sent_at) - unix_micros(fetched_at)) div 1000000")
+    return (
+        sends.where(F.col("fetched_at").isNotNull())
+        .select("alert_type", "channel", delay.alias("delay"))
+        .groupBy("alert_type", "channel")
+        .agg(
+            F.count(F.lit(1)).alias("notices"),
+            F.percentile_approx("delay", 0.5, accuracy).alias("median_delay_seconds"),
+            F.percentile_approx("delay", 0.95, accuracy).alias("p95_delay_seconds"),
+            F.max("delay").alias("max_delay_seconds"),
+        )
+    )

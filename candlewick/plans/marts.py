@@ -349,3 +349,23 @@ def pending_alert_notices(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "ticker_dim"),
         read_table(spark, base_dir, "alert_sends"),
     )
+
+
+def watchlist_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per watchlist entry, the latest price, return, RSI and volume z-score."""
+    lists = read_table(spark, base_dir, "watchlists")
+    entries = (
+        lists.where(F.col("symbols").isNotNull())
+        .select("watchlist_id", "owner", F.explode(F.split("symbols", ",")).alias("symbol"))
+        .where(F.col("symbol") != "")
+        .distinct()
+    )
+    dim = read_table(spark, base_dir, "ticker_dim")
+    overview = reports.market_overview(_staged(spark, base_dir), dim)
+    return reports.watchlist_overview(entries, dim, overview)
+
+
+def alert_notice_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long after a bar started its alert notices went out, per type and channel."""
+    configure(spark)
+    return reports.notice_latency(read_table(spark, base_dir, "alert_sends"))

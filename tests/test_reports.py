@@ -52,3 +52,22 @@ def test_alert_log_and_pending(spark):
     assert log[t0 + timedelta(hours=1)] == (False, None)
     pending = {r.fetched_at for r in reports.pending_alert_notices(fired, tickers, notices).collect()}
     assert pending == {t0 + timedelta(hours=1), t0 + timedelta(hours=2)}
+
+
+def test_watchlist_overview_and_notice_latency(spark):
+    bars = series_bars(spark, [100 + i for i in range(30)], ticker_id=1)
+    tickers = dim(spark, [(1, "AAA", True), (2, "BBB", True)])
+    overview = reports.market_overview(stage_prices(bars), tickers)
+    entries = spark.createDataFrame(
+        [(1, "desk", "AAA"), (1, "desk", "aaa"), (2, "quant", "BBB")], "watchlist_id long, owner string, symbol string"
+    )
+    rows = {(r.watchlist_id, r.symbol): r.status for r in reports.watchlist_overview(entries, tickers, overview).collect()}
+    assert rows == {(1, "AAA"): "ok", (1, "aaa"): "unknown", (2, "BBB"): "no_bars"}
+    notices = sends(spark, [
+        (1, 1, START, "rsi_overbought", START + timedelta(seconds=60), "email"),
+        (2, 1, START, "rsi_overbought", START + timedelta(seconds=120), "email"),
+        (3, 1, START, "rsi_overbought", START + timedelta(seconds=600), "email"),
+        (4, 1, None, "rsi_overbought", START, "email"),
+    ])
+    [row] = reports.notice_latency(notices).collect()
+    assert (row.notices, row.median_delay_seconds, row.max_delay_seconds) == (3, 120, 600)
