@@ -1,4 +1,4 @@
-"""Small hand-built tables for tests."""
+"""Small hand-built tables for tests; every value in them is made up."""
 
 from __future__ import annotations
 

@@ -73,6 +73,7 @@ def test_watermark_policies(spark, scratch):
 
 
 def test_duplicates_rejects_and_dirty_values(spark, scratch):
+    # Made-up landed rows with deliberately corrupted values, for this test.
     at = T0 + timedelta(hours=3)
     landed = vendor(spark, [
         _bar(1, 0, "AAA", at, "10", "abc"),

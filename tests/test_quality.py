@@ -26,6 +26,7 @@ def test_repeated_keys_and_unknown_refs(spark):
 
 
 def test_alert_types_rsi_range_and_not_null(spark):
+    # Made-up notices with misspelled alert types, for this test.
     notices = sends(spark, [
         (1, 1, T0, "rsi_overbought", T0, "email"),
         (2, 1, T0, "RSI_OVERBOUGHT", T0, "email"),

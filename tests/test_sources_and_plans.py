@@ -22,6 +22,7 @@ def _plan(df) -> str:
 
 
 def test_read_landed_json(spark, scratch):
+    # Made-up vendor envelopes for this test; one price is deliberately junk.
     envelopes = [
         {"response_id": 7, "symbol": "AAA", "landed_at": "2025-05-04T14:01:35Z",
          "values": [
