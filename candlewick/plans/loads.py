@@ -223,7 +223,11 @@ def run_load(
     summary = publish(result.summary, f"{run}/summary")
     rejected = publish(result.rejected, f"{run}/rejected")
     written = publish(result.written, f"{run}/written")
-    months = store.merge(written, f"{run}/staging")
+    if policy == "strict":
+        # Strict writes are all past the watermark: append, never rewrite.
+        months = store.append_new(written, f"{run}/staging")
+    else:
+        months = store.merge(written, f"{run}/staging")
     return {"summary": summary, "rejected": rejected, "written": written, "months": months}
 
 

@@ -179,18 +179,42 @@ class MonthTable:
         if self.latest_times is not None:
             self.latest_times.rebuild(self.read())
 
+    def append_new(self, rows: DataFrame, staging_dir: str) -> list[str]:
+        """Append rows whose keys the table does not hold yet.
+
+        For loads that never replace a stored row (the strict policy only
+        writes bars past the watermark), so nothing is rewritten: only the
+        key columns of the touched months are read, to drop rows a replayed
+        load already appended. Returns the months appended to.
+        """
+        months = self._months_of(rows)
+        if not months:
+            return []
+        incoming = rows.select(*self.columns)
+        if self.exists():
+            held = self.read_months(months).select(*self.key)
+            incoming = incoming.join(held, self.key, "left_anti")
+        staged_path = f"{staging_dir.rstrip('/')}/append"
+        self._layout(incoming).write.mode("overwrite").partitionBy(MONTH).parquet(staged_path)
+        staged = self._reader(staged_path).select(*self.columns, MONTH)
+        staged.write.mode("append").partitionBy(MONTH).parquet(self.path)
+        if self.latest_times is not None:
+            self.latest_times.advance(staged)
+        return months
+
+    def _months_of(self, rows: DataFrame) -> list[str]:
+        return sorted(
+            r[0]
+            for r in rows.select(month_label(F.col(self.time_col)).alias(MONTH)).distinct().collect()
+        )
+
     def merge(self, updates: DataFrame, staging_dir: str) -> list[str]:
         """Replace rows by key with ``updates``, rewriting only touched months.
 
         ``updates`` must not read this table (stage it first). Returns the
         months rewritten; an empty batch rewrites nothing.
         """
-        months = sorted(
-            r[0]
-            for r in updates.select(month_label(F.col(self.time_col)).alias(MONTH))
-            .distinct()
-            .collect()
-        )
+        months = self._months_of(updates)
         if not months:
             return []
         incoming = updates.select(*self.columns)

@@ -7,8 +7,10 @@ Row-based indicator windows are not supported on streaming DataFrames, so
 each micro-batch is an ordinary batch job over the batch's rows and the
 stored tables.
 
-Exactly-once effect across restarts: the stream's checkpoint records
-which files were consumed. Each micro-batch also commits its rows to write
+Strict writes never replace a stored bar, so each micro-batch appends its
+new bars to their months (dropping keys a replay already appended) instead
+of rewriting them. Exactly-once effect across restarts: the stream's
+checkpoint records which files were consumed. Each micro-batch also commits its rows to write
 under ``<work_dir>/epoch=<id>/written`` before it touches the bar table. A
 micro-batch replayed after a failure reuses that committed output instead
 of recomputing it, so its bar merge, indicator rewrite and alert output are
@@ -70,7 +72,7 @@ def process_batch(
         publish(result.summary, f"{epoch_dir}/summary")
         publish(result.rejected, f"{epoch_dir}/rejected")
         written = publish(result.written, f"{epoch_dir}/written")
-    if not targets.bars.merge(written, f"{epoch_dir}/staging"):
+    if not targets.bars.append_new(written, f"{epoch_dir}/staging"):
         return
     if targets.indicators is None and targets.alerts_dir is None:
         return

@@ -150,3 +150,18 @@ def test_last_write_wins_prefers_latest_landing(spark):
     responses = loading.landed_responses(parsed, dim(spark, [(1, "AAA", True)]))
     [row] = loading.last_write_wins(loading.resolved_bars(parsed, responses)).collect()
     assert (row.close, row.response_id) == (d(13), 7)
+
+
+def test_append_new_skips_keys_already_held(spark, scratch):
+    first = [(1, 1, datetime(2025, 5, 2, tzinfo=UTC), T0, d(1), d(1), d(1), d(1), d(1), 1)]
+    store = MonthTable(spark, f"{scratch}/bars")
+    store.write_all(stored(spark, first))
+    rows = stored(spark, [
+        (2, 1, datetime(2025, 5, 3, tzinfo=UTC), T0, d(2), d(2), d(2), d(2), d(2), 2),
+        (3, 1, datetime(2025, 6, 3, tzinfo=UTC), T0, d(3), d(3), d(3), d(3), d(3), 3),
+    ]).select(*BAR_COLUMNS)
+    assert store.append_new(rows, f"{scratch}/a") == ["2025_05", "2025_06"]
+    store.append_new(rows, f"{scratch}/b")
+    assert store.read().count() == 3
+    marks = {r.ticker_id: r.watermark for r in store.watermarks().collect()}
+    assert marks == {1: datetime(2025, 6, 3)}
