@@ -11,53 +11,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from candlewick.schemas import ALERT_TYPES
 
-_METRIC = "decimal(14,4)"
+_METRIC = "DECIMAL(14,4)"
 
 
-def _candidate(name: str, fired: Column, metric: Column | None, threshold: int | None) -> Column:
-    metric_col = F.lit(None).cast(_METRIC) if metric is None else metric.cast(_METRIC)
-    threshold_col = (
-        F.lit(None).cast(_METRIC) if threshold is None else F.lit(threshold).cast(_METRIC)
-    )
-    return F.struct(
-        F.lit(name).alias("alert_type"),
-        metric_col.alias("metric_value"),
-        threshold_col.alias("threshold"),
-        fired.alias("fired"),
+def _candidate(name: str, fired: str, metric: str | None, threshold: int | None) -> str:
+    metric_sql = "NULL" if metric is None else metric
+    threshold_sql = "NULL" if threshold is None else str(threshold)
+    return (
+        f"named_struct('alert_type', '{name}', "
+        f"'metric_value', CAST({metric_sql} AS {_METRIC}), "
+        f"'threshold', CAST({threshold_sql} AS {_METRIC}), "
+        f"'fired', {fired})"
     )
 
 
-def _rules() -> dict[str, Column]:
-    rsi = F.col("rsi_14")
-    z = F.col("volume_zscore")
-    price = F.col("adj_close")
-    hist = F.col("macd_histogram")
-    prev = F.col("prev_histogram")
-    return {
-        "rsi_overbought": _candidate("rsi_overbought", rsi > 70, rsi, 70),
-        "rsi_oversold": _candidate("rsi_oversold", rsi < 30, rsi, 30),
-        "volume_spike": _candidate("volume_spike", z > 3, z, 3),
-        "bb_upper_breach": _candidate("bb_upper_breach", price > F.col("bb_upper"), None, None),
-        "bb_lower_breach": _candidate("bb_lower_breach", price < F.col("bb_lower"), None, None),
-        "macd_bullish_cross": _candidate("macd_bullish_cross", (prev < 0) & (hist > 0), hist, 0),
-        "macd_bearish_cross": _candidate("macd_bearish_cross", (prev > 0) & (hist < 0), hist, 0),
-    }
+# The seven rules: name, firing condition, metric and threshold. Comparisons
+# are strict and a null operand never fires.
+_RULES = {
+    "rsi_overbought": _candidate("rsi_overbought", "rsi_14 > 70", "rsi_14", 70),
+    "rsi_oversold": _candidate("rsi_oversold", "rsi_14 < 30", "rsi_14", 30),
+    "volume_spike": _candidate("volume_spike", "volume_zscore > 3", "volume_zscore", 3),
+    "bb_upper_breach": _candidate("bb_upper_breach", "adj_close > bb_upper", None, None),
+    "bb_lower_breach": _candidate("bb_lower_breach", "adj_close < bb_lower", None, None),
+    "macd_bullish_cross": _candidate(
+        "macd_bullish_cross", "prev_histogram < 0 AND macd_histogram > 0", "macd_histogram", 0
+    ),
+    "macd_bearish_cross": _candidate(
+        "macd_bearish_cross", "prev_histogram > 0 AND macd_histogram < 0", "macd_histogram", 0
+    ),
+}
 
 
 def alerts(metrics: DataFrame, types: Sequence[str] = ALERT_TYPES) -> DataFrame:
     """Alert rows raised by ``metrics`` for the given alert types."""
-    rules = _rules()
-    unknown = [t for t in types if t not in rules]
+    unknown = [t for t in types if t not in _RULES]
     if unknown:
         raise ValueError(f"unknown alert types: {unknown}")
-    candidates = F.array(*[rules[t] for t in types])
-    fired = F.filter(candidates, lambda c: c["fired"])
-    return (
-        metrics.select("ticker_id", "fetched_at", F.inline(fired))
-        .select("ticker_id", "fetched_at", "alert_type", "metric_value", "threshold")
-    )
+    candidates = ", ".join(_RULES[t] for t in types)
+    return metrics.selectExpr(
+        "ticker_id", "fetched_at", f"inline(filter(array({candidates}), c -> c.fired))"
+    ).select("ticker_id", "fetched_at", "alert_type", "metric_value", "threshold")

@@ -30,14 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.numeric import (
-    PRICE_SCALE,
-    from_units,
-    half_away_ratio,
-    mean_of,
-    round_snapped,
-    units,
-)
+from candlewick.functions.numeric import PRICE_SCALE, SNAP_SCALE
 from candlewick.operators.sequence import (
     CHUNK,
     OWN,
@@ -106,28 +99,49 @@ def series_window() -> Window:
     return Window.partitionBy("ticker_id", CHUNK).orderBy(POSITION)
 
 
-def _trailing(n: int) -> Window:
-    return series_window().rowsBetween(-(n - 1), 0)
+# The indicator expressions are written as Spark SQL strings and handed to
+# ``selectExpr``: one call per layer, parsed on the JVM, rather than several
+# thousand driver round trips building the same expressions as Columns.
+_SERIES = f"PARTITION BY ticker_id, {CHUNK} ORDER BY {POSITION}"
+_RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-def _running(col: Column) -> Column:
-    return F.sum(col).over(series_window().rowsBetween(Window.unboundedPreceding, 0))
+def _over(frame: str = "") -> str:
+    return f"OVER ({_SERIES} {frame})".replace(" )", ")")
 
 
-def _frame_rows(n: int) -> Column:
-    """Rows in the trailing frame of n: the bar and up to n-1 before it."""
-    return F.least(F.col(POSITION) + 1, F.lit(n)).cast("long")
+def _last(n: int) -> str:
+    """The bar and up to n-1 bars before it."""
+    return f"ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
 
 
-def _before(running: str, n: int) -> Column:
-    """The running sum n rows back (0 before the series starts).
+def _trailing_sum(running: str, n: int) -> str:
+    """Sum over the last n rows as a difference of running sums.
 
-    A trailing sum is the running sum minus this: exact, and one addition
-    per row where a sliding frame re-adds up to n values for every row. Own
-    rows of a chunk always have their full frame inside the chunk, or start
-    their series there.
+    Exact, and one addition per row where a sliding frame re-adds up to n
+    values for every row. Own rows of a chunk always have their full frame
+    inside the chunk, or start their series there.
     """
-    return F.coalesce(F.lag(F.col(running), n).over(series_window()), F.lit(0))
+    return f"{running} - coalesce(lag({running}, {n}) {_over()}, 0)"
+
+
+def _frame_rows(n: int) -> str:
+    return f"least({POSITION} + 1, {n})"
+
+
+def _half_away(numerator: str, denominator: str) -> str:
+    """Integer ratio of two long expressions, rounded half away from zero."""
+    n, d = numerator, denominator
+    return (
+        f"CASE WHEN {n} < 0 THEN -((2 * abs({n}) + {d}) div (2 * {d})) "
+        f"ELSE (2 * {n} + {d}) div (2 * {d}) END"
+    )
+
+
+def _from_units(expr: str, precision: int, scale: int = PRICE_SCALE) -> str:
+    """Whole 10^-scale units as a decimal: the long-to-double quotient is the
+    correctly rounded value, whose shortest decimal form is exact."""
+    return f"CAST(CAST({expr} AS DOUBLE) / {10**scale}D AS DECIMAL({precision},{scale}))"
 
 
 def bar_metrics(
@@ -146,106 +160,89 @@ def bar_metrics(
     differences of running sums and every rounding is an exact integer
     ratio. Only the MACD signal, a mean of fractions, uses wide decimals.
     """
-    w = series_window()
     q = periods
-    p = F.col("adj_close")
-    chunked = positioned_chunks(staged, q.lookback(), chunk_rows).withColumn("_p", units(p))
-
-    # Layer 1: previous price and the running sum of prices.
-    step = chunked.select("*", F.lag(p).over(w).alias("_prev"), _running(F.col("_p")).alias("_cum_p"))
-    prev = F.col("_prev")
-    change = p - prev
-    step = step.select(
-        "*",
-        change.cast("decimal(13,4)").alias("price_change"),
-        F.greatest(change, F.lit(0)).cast("decimal(13,4)").alias("gain"),
-        F.greatest(-change, F.lit(0)).cast("decimal(13,4)").alias("loss"),
-        units(prev).alias("_q"),
-        ((F.col("_p") - units(prev)) * 1000).alias("_ret_num"),
+    fast, slow, bands = q.ema_fast, q.ema_slow, q.bands
+    spans = sorted({q.sma_short, q.sma_long, fast, slow, bands})
+    chunked = positioned_chunks(staged, q.lookback(), chunk_rows)
+
+    # Layer 1: previous price and the running sum of prices (in units).
+    step = chunked.selectExpr("*", "CAST(adj_close * 10000 AS BIGINT) AS _p").selectExpr(
+        "*", f"lag(adj_close) {_over()} AS _prev", f"sum(_p) {_over(_RUNNING)} AS _cum_p"
     )
-    step = step.select(
+    step = step.selectExpr(
+        "*",
+        "CAST(adj_close - _prev AS DECIMAL(13,4)) AS price_change",
+        "CAST(greatest(adj_close - _prev, 0) AS DECIMAL(13,4)) AS gain",
+        "CAST(greatest(_prev - adj_close, 0) AS DECIMAL(13,4)) AS loss",
+        "CAST(_prev * 10000 AS BIGINT) AS _q",
+    ).selectExpr("*", "(_p - _q) * 1000 AS _ret_num")
+    step = step.selectExpr(
         "*",
-        F.when(prev.isNull() | (prev == 0), F.lit(None))
-        .otherwise(half_away_ratio("_ret_num", "_q"))
-        .alias("_ret"),
-        units(F.col("gain")).alias("_gain"),
-        units(F.col("loss")).alias("_loss"),
-    ).withColumn("daily_return", from_units(F.col("_ret"), 20, 3).cast("decimal(20,6)"))
+        f"CASE WHEN _prev IS NULL OR _prev = 0 THEN NULL ELSE {_half_away('_ret_num', '_q')} END AS _ret",
+        "CAST(gain * 10000 AS BIGINT) AS _gain",
+        "CAST(loss * 10000 AS BIGINT) AS _loss",
+    ).selectExpr("*", f"CAST({_from_units('_ret', 20, 3)} AS DECIMAL(20,6)) AS daily_return")
 
     # Layer 2: trailing price sums, running gain and loss sums, deviations.
-    spans = sorted({q.sma_short, q.sma_long, q.ema_fast, q.ema_slow, q.bands})
-    vol_frame = _trailing(q.zscore)
-    step = step.select(
+    step = step.selectExpr(
         "*",
-        *[(F.col("_cum_p") - _before("_cum_p", n)).alias(f"_s{n}") for n in spans],
-        *[_frame_rows(n).alias(f"_n{n}") for n in spans],
-        _running(F.col("_gain")).alias("_cum_gain"),
-        _running(F.col("_loss")).alias("_cum_loss"),
-        F.stddev_samp(p).over(_trailing(q.bands)).alias("_band_sd"),
-        F.avg("volume").over(vol_frame).alias("_vol_mean"),
-        F.stddev_samp("volume").over(vol_frame).alias("_vol_sd"),
-        F.stddev_samp("daily_return").over(_trailing(q.volatility)).alias("_ret_sd"),
-    )
-
-    def mean_units(n: int) -> Column:
-        return half_away_ratio(f"_s{n}", f"_n{n}")
-
-    fast, slow = q.ema_fast, q.ema_slow
-    step = step.select(
+        *[f"{_trailing_sum('_cum_p', n)} AS _s{n}" for n in spans],
+        *[f"{_frame_rows(n)} AS _n{n}" for n in spans],
+        f"sum(_gain) {_over(_RUNNING)} AS _cum_gain",
+        f"sum(_loss) {_over(_RUNNING)} AS _cum_loss",
+        f"stddev_samp(adj_close) {_over(_last(bands))} AS _band_sd",
+        f"avg(volume) {_over(_last(q.zscore))} AS _vol_mean",
+        f"stddev_samp(volume) {_over(_last(q.zscore))} AS _vol_sd",
+        f"stddev_samp(daily_return) {_over(_last(q.volatility))} AS _ret_sd",
+    ).selectExpr(
         "*",
-        (F.col(f"_s{fast}") * F.col(f"_n{slow}") - F.col(f"_s{slow}") * F.col(f"_n{fast}")).alias("_u_num"),
-        (F.col(f"_n{fast}") * F.col(f"_n{slow}")).alias("_u_den"),
+        f"_s{fast} * _n{slow} - _s{slow} * _n{fast} AS _u_num",
+        f"_n{fast} * _n{slow} AS _u_den",
     )
-    step = step.select(
+    step = step.selectExpr(
         "*",
-        from_units(mean_units(q.sma_short), 12).alias("sma_20"),
-        from_units(mean_units(q.sma_long), 12).alias("sma_50"),
-        from_units(mean_units(fast), 12).alias("ema_12"),
-        from_units(mean_units(slow), 12).alias("ema_26"),
-        from_units(mean_units(q.bands), 14).alias("bb_middle"),
-        from_units(half_away_ratio("_u_num", "_u_den"), 14).alias("macd_value"),
+        f"{_from_units(_half_away(f'_s{q.sma_short}', f'_n{q.sma_short}'), 12)} AS sma_20",
+        f"{_from_units(_half_away(f'_s{q.sma_long}', f'_n{q.sma_long}'), 12)} AS sma_50",
+        f"{_from_units(_half_away(f'_s{fast}', f'_n{fast}'), 12)} AS ema_12",
+        f"{_from_units(_half_away(f'_s{slow}', f'_n{slow}'), 12)} AS ema_26",
+        f"{_from_units(_half_away(f'_s{bands}', f'_n{bands}'), 14)} AS bb_middle",
+        f"{_from_units(_half_away('_u_num', '_u_den'), 14)} AS macd_value",
         # Unrounded MACD in price units, 18 fractional digits, for the signal.
-        (F.col("_u_num").cast("decimal(24,0)") / F.col("_u_den").cast("decimal(10,0)")
-         / F.lit(10**PRICE_SCALE).cast("decimal(5,0)")).cast("decimal(38,18)").alias("_macd"),
+        "CAST(CAST(_u_num AS DECIMAL(24,0)) / CAST(_u_den AS DECIMAL(10,0))"
+        " / CAST(10000 AS DECIMAL(5,0)) AS DECIMAL(38,18)) AS _macd",
     )
 
     # Layer 3: trailing gain and loss sums, running MACD sum.
-    step = step.select(
+    step = step.selectExpr(
         "*",
-        (F.col("_cum_gain") - _before("_cum_gain", q.rsi)).alias("_g"),
-        (F.col("_cum_loss") - _before("_cum_loss", q.rsi)).alias("_l"),
-        _running(F.col("_macd")).alias("_cum_macd"),
-    )
-    step = step.select(
-        "*", (F.col("_g") * 10000).alias("_rsi_num"), (F.col("_g") + F.col("_l")).alias("_rsi_den")
-    )
-    band_mid = F.col(f"_s{q.bands}") / (F.col(f"_n{q.bands}") * F.lit(float(10**PRICE_SCALE)))
-    band_width = F.lit(float(q.band_width)) * F.col("_band_sd")
-    step = step.select(
+        f"{_trailing_sum('_cum_gain', q.rsi)} AS _g",
+        f"{_trailing_sum('_cum_loss', q.rsi)} AS _l",
+        f"sum(_macd) {_over(_RUNNING)} AS _cum_macd",
+    ).selectExpr("*", "_g * 10000 AS _rsi_num", "_g + _l AS _rsi_den")
+    band_mid = f"(_s{bands} / (_n{bands} * 10000D))"
+    width = f"({float(q.band_width)}D * _band_sd)"
+    step = step.selectExpr(
         "*",
-        F.when(F.col("_l") == 0, F.lit(100))
-        .otherwise(from_units(half_away_ratio("_rsi_num", "_rsi_den"), 8, 2))
-        .cast("decimal(6,2)")
-        .alias("rsi_14"),
-        F.round(band_mid + band_width, 4).cast("decimal(14,4)").alias("bb_upper"),
-        F.round(band_mid - band_width, 4).cast("decimal(14,4)").alias("bb_lower"),
-        F.when(F.col("_vol_sd").isNull() | (F.col("_vol_sd") == 0), F.lit(None))
-        .otherwise(F.round((F.col("volume") - F.col("_vol_mean")) / F.col("_vol_sd"), 4))
-        .cast("decimal(8,4)")
-        .alias("volume_zscore"),
-        F.round(F.col("_ret_sd"), 6).cast("decimal(20,6)").alias("volatility_20"),
+        "CAST(CASE WHEN _l = 0 THEN 100 ELSE "
+        f"{_from_units(_half_away('_rsi_num', '_rsi_den'), 8, 2)} END AS DECIMAL(6,2)) AS rsi_14",
+        f"CAST(round({band_mid} + {width}, 4) AS DECIMAL(14,4)) AS bb_upper",
+        f"CAST(round({band_mid} - {width}, 4) AS DECIMAL(14,4)) AS bb_lower",
+        "CAST(CASE WHEN _vol_sd IS NULL OR _vol_sd = 0 THEN NULL "
+        "ELSE round((volume - _vol_mean) / _vol_sd, 4) END AS DECIMAL(8,4)) AS volume_zscore",
+        "CAST(round(_ret_sd, 6) AS DECIMAL(20,6)) AS volatility_20",
     )
 
-    # Layer 4: trailing MACD sum for the signal; layer 5: previous histogram.
-    signal_sum = F.col("_cum_macd") - _before("_cum_macd", q.signal)
-    step = step.withColumn(
-        "macd_signal",
-        round_snapped(mean_of(signal_sum, _frame_rows(q.signal)), 4).cast("decimal(14,4)"),
+    # Layer 4: the signal (trailing MACD mean); layer 5: previous histogram.
+    signal_mean = (
+        f"({_trailing_sum('_cum_macd', q.signal)}) / CAST({_frame_rows(q.signal)} AS DECIMAL(20,0))"
     )
-    step = step.withColumn(
-        "macd_histogram", (F.col("macd_value") - F.col("macd_signal")).cast("decimal(14,4)")
-    ).withColumn("prev_histogram", F.lag("macd_histogram").over(w))
-    helpers = [c for c in step.columns if c.startswith("_") and c not in staged.columns]
+    step = step.selectExpr(
+        "*",
+        f"CAST(round(CAST({signal_mean} AS DECIMAL(38,{SNAP_SCALE})), 4) AS DECIMAL(14,4)) AS macd_signal",
+    ).selectExpr("*", "CAST(macd_value - macd_signal AS DECIMAL(14,4)) AS macd_histogram")
+    step = step.selectExpr("*", f"lag(macd_histogram) {_over()} AS prev_histogram")
+    inputs = set(staged.columns)
+    helpers = [c for c in step.columns if c.startswith("_") and c not in inputs]
     return step.where(F.col(OWN)).drop(*helpers)
 
 
