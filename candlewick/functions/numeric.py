@@ -1,58 +1,48 @@
-"""Exact rounding of decimal quantities.
+"""Exact rounding of decimal quantities, as Spark SQL expressions.
 
 Prices are ``decimal(12,4)``. Most indicator values are ratios of integers
-once prices are read in units of 0.0001 (``units``): a mean is a sum of
-units over a row count, RSI is a ratio of unit sums, a return is a unit
-difference over a unit price. ``half_away_ratio`` rounds such a ratio of
-longs to an integer, half away from zero, with integer division only, so
-the result equals exact-fraction rounding and stays on Spark's long
-arithmetic instead of 38-digit decimal division.
+once prices are read in whole units of 0.0001: a mean is a sum of units
+over a row count, RSI is a ratio of unit sums, a return is a unit
+difference over a unit price. ``half_away`` rounds such a ratio of longs to
+an integer, half away from zero, with integral division only, so the result
+equals exact-fraction rounding and stays on Spark's long arithmetic instead
+of 38-digit decimal division.
 
 A few quantities are means of non-terminating fractions (the MACD signal
 averages nine differences of two means). They are computed as decimals with
-18 or more fractional digits; ``round_snapped`` first rounds to 12 places,
+17 or more fractional digits; ``snapped_round`` first rounds to 12 places,
 which restores an exact tie that the truncated digits left a hair below,
 and a genuine non-tie value of these formulas is at least 1e-8 from a tie.
+
+The builders return SQL text for ``selectExpr``: a whole layer of
+expressions then costs one call into the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-SNAP_SCALE = 12
 PRICE_SCALE = 4
+SNAP_SCALE = 12
 
 
-def units(price: Column, scale: int = PRICE_SCALE) -> Column:
-    """A decimal with ``scale`` places as a whole number of its last unit."""
-    return (price * F.lit(10**scale)).cast("long")
-
-
-def half_away_ratio(numerator: str, denominator: str) -> Column:
-    """Named long columns ``numerator / denominator`` (denominator > 0),
-    rounded half away from zero, by integral division."""
+def half_away(numerator: str, denominator: str) -> str:
+    """Integer ratio of two long expressions (denominator > 0), rounded half
+    away from zero."""
     n, d = numerator, denominator
-    return F.expr(
+    return (
         f"CASE WHEN {n} < 0 THEN -((2 * abs({n}) + {d}) div (2 * {d})) "
         f"ELSE (2 * {n} + {d}) div (2 * {d}) END"
     )
 
 
-def from_units(value: Column, precision: int, scale: int = PRICE_SCALE) -> Column:
-    """A whole number of 10^-scale units back as ``decimal(precision, scale)``.
+def from_units(expr: str, precision: int, scale: int = PRICE_SCALE) -> str:
+    """Whole 10^-scale units as ``decimal(precision, scale)``.
 
     The long-to-double quotient is the correctly rounded value, whose
     shortest decimal form (what Spark casts) is the exact decimal.
     """
-    return (value / F.lit(float(10**scale))).cast(f"decimal({precision},{scale})")
+    return f"CAST(CAST({expr} AS DOUBLE) / {10**scale}D AS DECIMAL({precision},{scale}))"
 
 
-def round_snapped(col: Column, places: int, snap_scale: int = SNAP_SCALE) -> Column:
+def snapped_round(expr: str, places: int, snap_scale: int = SNAP_SCALE) -> str:
     """Round half away from zero after snapping to ``snap_scale`` places."""
-    return F.round(col.cast(f"decimal(38,{snap_scale})"), places)
-
-
-def mean_of(sum_col: Column, count_col: Column) -> Column:
-    """Exact decimal mean: a decimal sum divided by a row count."""
-    return sum_col / count_col.cast("decimal(20,0)")
+    return f"round(CAST({expr} AS DECIMAL(38,{snap_scale})), {places})"

@@ -27,10 +27,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.numeric import PRICE_SCALE, SNAP_SCALE
+from candlewick.functions.numeric import from_units, half_away, snapped_round
 from candlewick.operators.sequence import (
     CHUNK,
     OWN,
@@ -129,21 +129,6 @@ def _frame_rows(n: int) -> str:
     return f"least({POSITION} + 1, {n})"
 
 
-def _half_away(numerator: str, denominator: str) -> str:
-    """Integer ratio of two long expressions, rounded half away from zero."""
-    n, d = numerator, denominator
-    return (
-        f"CASE WHEN {n} < 0 THEN -((2 * abs({n}) + {d}) div (2 * {d})) "
-        f"ELSE (2 * {n} + {d}) div (2 * {d}) END"
-    )
-
-
-def _from_units(expr: str, precision: int, scale: int = PRICE_SCALE) -> str:
-    """Whole 10^-scale units as a decimal: the long-to-double quotient is the
-    correctly rounded value, whose shortest decimal form is exact."""
-    return f"CAST(CAST({expr} AS DOUBLE) / {10**scale}D AS DECIMAL({precision},{scale}))"
-
-
 def bar_metrics(
     staged: DataFrame,
     periods: Periods = DEFAULT_PERIODS,
@@ -178,10 +163,10 @@ def bar_metrics(
     ).selectExpr("*", "(_p - _q) * 1000 AS _ret_num")
     step = step.selectExpr(
         "*",
-        f"CASE WHEN _prev IS NULL OR _prev = 0 THEN NULL ELSE {_half_away('_ret_num', '_q')} END AS _ret",
+        f"CASE WHEN _prev IS NULL OR _prev = 0 THEN NULL ELSE {half_away('_ret_num', '_q')} END AS _ret",
         "CAST(gain * 10000 AS BIGINT) AS _gain",
         "CAST(loss * 10000 AS BIGINT) AS _loss",
-    ).selectExpr("*", f"CAST({_from_units('_ret', 20, 3)} AS DECIMAL(20,6)) AS daily_return")
+    ).selectExpr("*", f"CAST({from_units('_ret', 20, 3)} AS DECIMAL(20,6)) AS daily_return")
 
     # Layer 2: trailing price sums, running gain and loss sums, deviations.
     step = step.selectExpr(
@@ -201,12 +186,12 @@ def bar_metrics(
     )
     step = step.selectExpr(
         "*",
-        f"{_from_units(_half_away(f'_s{q.sma_short}', f'_n{q.sma_short}'), 12)} AS sma_20",
-        f"{_from_units(_half_away(f'_s{q.sma_long}', f'_n{q.sma_long}'), 12)} AS sma_50",
-        f"{_from_units(_half_away(f'_s{fast}', f'_n{fast}'), 12)} AS ema_12",
-        f"{_from_units(_half_away(f'_s{slow}', f'_n{slow}'), 12)} AS ema_26",
-        f"{_from_units(_half_away(f'_s{bands}', f'_n{bands}'), 14)} AS bb_middle",
-        f"{_from_units(_half_away('_u_num', '_u_den'), 14)} AS macd_value",
+        f"{from_units(half_away(f'_s{q.sma_short}', f'_n{q.sma_short}'), 12)} AS sma_20",
+        f"{from_units(half_away(f'_s{q.sma_long}', f'_n{q.sma_long}'), 12)} AS sma_50",
+        f"{from_units(half_away(f'_s{fast}', f'_n{fast}'), 12)} AS ema_12",
+        f"{from_units(half_away(f'_s{slow}', f'_n{slow}'), 12)} AS ema_26",
+        f"{from_units(half_away(f'_s{bands}', f'_n{bands}'), 14)} AS bb_middle",
+        f"{from_units(half_away('_u_num', '_u_den'), 14)} AS macd_value",
         # Unrounded MACD in price units, 18 fractional digits, for the signal.
         "CAST(CAST(_u_num AS DECIMAL(24,0)) / CAST(_u_den AS DECIMAL(10,0))"
         " / CAST(10000 AS DECIMAL(5,0)) AS DECIMAL(38,18)) AS _macd",
@@ -224,7 +209,7 @@ def bar_metrics(
     step = step.selectExpr(
         "*",
         "CAST(CASE WHEN _l = 0 THEN 100 ELSE "
-        f"{_from_units(_half_away('_rsi_num', '_rsi_den'), 8, 2)} END AS DECIMAL(6,2)) AS rsi_14",
+        f"{from_units(half_away('_rsi_num', '_rsi_den'), 8, 2)} END AS DECIMAL(6,2)) AS rsi_14",
         f"CAST(round({band_mid} + {width}, 4) AS DECIMAL(14,4)) AS bb_upper",
         f"CAST(round({band_mid} - {width}, 4) AS DECIMAL(14,4)) AS bb_lower",
         "CAST(CASE WHEN _vol_sd IS NULL OR _vol_sd = 0 THEN NULL "
@@ -238,7 +223,7 @@ def bar_metrics(
     )
     step = step.selectExpr(
         "*",
-        f"CAST(round(CAST({signal_mean} AS DECIMAL(38,{SNAP_SCALE})), 4) AS DECIMAL(14,4)) AS macd_signal",
+        f"CAST({snapped_round(signal_mean, 4)} AS DECIMAL(14,4)) AS macd_signal",
     ).selectExpr("*", "CAST(macd_value - macd_signal AS DECIMAL(14,4)) AS macd_histogram")
     step = step.selectExpr("*", f"lag(macd_histogram) {_over()} AS prev_histogram")
     inputs = set(staged.columns)
