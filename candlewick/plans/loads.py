@@ -231,12 +231,12 @@ def run_load(
     return {"summary": summary, "rejected": rejected, "written": written, "months": months}
 
 
-def _load(spark: SparkSession, base_dir: str, policy: str, symbols: Iterable[str] | None = None):
+def _load(spark: SparkSession, base_dir: str, policy: str, symbols: DataFrame | None = None):
     run = run_dir(spark, f"load-{policy}")
     store = adopt_bar_table(spark, base_dir, f"{run}/bars")
     vendor = _vendor(spark, base_dir)
     if symbols is not None:
-        vendor = vendor.where(F.col("symbol").isin(list(symbols)))
+        vendor = vendor.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     parsed = cleaning.parse_rows(cleaning.distinct_rows(vendor))
     outcome = run_load(parsed, read_table(spark, base_dir, "ticker_dim"), store, run, policy)
     return store, outcome
@@ -261,7 +261,7 @@ def upsert_late_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_selected_symbols(
-    spark: SparkSession, base_dir: str, symbols: Iterable[str] | None = None
+    spark: SparkSession, base_dir: str, symbols: Iterable[str] | DataFrame | None = None
 ) -> DataFrame:
     """Manual strict load of the responses of chosen symbols, without marts.
 
@@ -270,9 +270,12 @@ def ingest_selected_symbols(
     """
     configure(spark)
     if symbols is None:
-        entries = tickers.watchlist_entries(read_table(spark, base_dir, "watchlists"))
-        symbols = [r[0] for r in entries.collect()]
-    store, outcome = _load(spark, base_dir, "strict", symbols)
+        chosen = tickers.watchlist_entries(read_table(spark, base_dir, "watchlists"))
+    elif isinstance(symbols, DataFrame):
+        chosen = symbols
+    else:
+        chosen = spark.createDataFrame([(x,) for x in dict.fromkeys(symbols)], "symbol string")
+    store, outcome = _load(spark, base_dir, "strict", chosen)
     per_symbol = outcome["summary"].groupBy("symbol").agg(
         F.first("ticker_id", ignorenulls=True).alias("ticker_id"),
         F.sum("rows_upserted").alias("rows_upserted"),

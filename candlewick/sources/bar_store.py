@@ -177,7 +177,7 @@ class MonthTable:
         """Write every month present in ``df``, replacing those months."""
         self._overwrite_months(self._layout(df), self.path)
         if self.latest_times is not None:
-            self.latest_times.rebuild(self.read())
+            self.latest_times.rebuild(df)
 
     def append_new(self, rows: DataFrame, staging_dir: str) -> list[str]:
         """Append rows whose keys the table does not hold yet.
