@@ -35,6 +35,7 @@ from candlewick.operators.sequence import (
     CHUNK,
     OWN,
     POSITION,
+    day_bucket,
     month_bucket,
     with_chunks,
     with_positions,
@@ -87,11 +88,16 @@ def stage_prices(stored: DataFrame) -> DataFrame:
     ).select(*BAR_COLUMNS)
 
 
-def positioned_chunks(staged: DataFrame, lookback: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Staged bars numbered per ticker and cut into overlapping chunks."""
-    positioned = with_positions(
-        staged, ["ticker_id"], ["fetched_at"], month_bucket("fetched_at")
-    )
+def positioned_chunks(
+    staged: DataFrame, lookback: int, chunk_rows: int = CHUNK_ROWS, bucket: str = "month"
+) -> DataFrame:
+    """Staged bars numbered per ticker and cut into overlapping chunks.
+
+    Positions are counted per (ticker, ``bucket``) of bar time: 'month' for
+    hourly bars, 'day' for much denser series.
+    """
+    buckets = {"month": month_bucket, "day": day_bucket}
+    positioned = with_positions(staged, ["ticker_id"], ["fetched_at"], buckets[bucket]("fetched_at"))
     return with_chunks(positioned, chunk_rows, lookback)
 
 
@@ -133,6 +139,7 @@ def bar_metrics(
     staged: DataFrame,
     periods: Periods = DEFAULT_PERIODS,
     chunk_rows: int = CHUNK_ROWS,
+    bucket: str = "month",
 ) -> DataFrame:
     """One row per staged bar with its return and every indicator.
 
@@ -148,7 +155,7 @@ def bar_metrics(
     q = periods
     fast, slow, bands = q.ema_fast, q.ema_slow, q.bands
     spans = sorted({q.sma_short, q.sma_long, fast, slow, bands})
-    chunked = positioned_chunks(staged, q.lookback(), chunk_rows)
+    chunked = positioned_chunks(staged, q.lookback(), chunk_rows, bucket)
 
     # Layer 1: previous price and the running sum of prices (in units).
     step = chunked.selectExpr("*", "CAST(adj_close * 10000 AS BIGINT) AS _p").selectExpr(
