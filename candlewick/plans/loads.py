@@ -14,7 +14,7 @@ from candlewick.operators.indicators import bar_metrics, indicator_mart, stage_p
 from candlewick.operators.reports import latest_rows
 from candlewick.plans.marts import refresh_from_bars
 from candlewick.plans.storage import materialize, publish
-from candlewick.schemas import BAR_COLUMNS, INDICATOR_COLUMNS, INDICATOR_MART
+from candlewick.schemas import BAR_COLUMNS, INDICATOR_MART
 from candlewick.session import configure, run_dir
 from candlewick.sources.bar_store import MonthTable, month_label, previous_month
 from candlewick.sources.tables import read_table
