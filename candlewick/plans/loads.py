@@ -331,7 +331,8 @@ def affected_metrics(store: MonthTable, written: DataFrame, lookback: int = 49)
     cutoff = previous_month(earliest)
     recent = stage_prices(store.read_since(cutoff).select(*BAR_COLUMNS)).join(first, "ticker_id")
     fresh = recent.where(F.col("fetched_at") >= F.col("_first"))
-    context = latest_rows(recent.where(F.col("fetched_at") < F.col("_first")), lookback)
+    # At most ``lookback`` bars per written ticker: small, and read twice below.
+    context = materialize(latest_rows(recent.where(F.col("fetched_at") < F.col("_first")), lookback))
     short = (
         first.join(context.groupBy("ticker_id").agg(F.count(F.lit(1)).alias("_n")), "ticker_id", "left")
         .where(F.coalesce(F.col("_n"), F.lit(0)) < lookback)
