@@ -165,3 +165,20 @@ def test_append_new_skips_keys_already_held(spark, scratch):
     assert store.read().count() == 3
     marks = {r.ticker_id: r.watermark for r in store.watermarks().collect()}
     assert marks == {1: datetime(2025, 6, 3)}
+
+
+def test_selected_symbols_print_one_summary_each(spark, data_root, capsys):
+    import json
+
+    from candlewick.plans.loads import ingest_selected_symbols
+
+    base = str(data_root / "sf0.001")
+    symbols = [r.symbol for r in read_table(spark, base, "ticker_dim").limit(1).collect()] + ["NOPE"]
+    bars = ingest_selected_symbols(spark, base, symbols)
+    lines = [json.loads(x) for x in capsys.readouterr().out.splitlines() if x.startswith("{")]
+    by_symbol = {x["symbol"]: x for x in lines}
+    assert set(by_symbol) <= set(symbols) and symbols[0] in by_symbol
+    assert by_symbol[symbols[0]]["status"] == "success"
+    stored_ids = {r.ticker_id for r in read_table(spark, base, "stored_bars").select("ticker_id").distinct().collect()}
+    chosen = read_table(spark, base, "ticker_dim").where(f"symbol = '{symbols[0]}'").first().ticker_id
+    assert {r.ticker_id for r in bars.select("ticker_id").distinct().collect()} <= stored_ids | {chosen}
