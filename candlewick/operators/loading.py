@@ -209,12 +209,6 @@ def upsert_load(
     return LoadResult(written, summary, rejected_responses(responses))
 
 
-def apply_writes(stored: DataFrame, written: DataFrame) -> DataFrame:
-    """The bar table after ``written`` replaces rows of the same key."""
-    kept = stored.select(*BAR_COLUMNS).join(written.select(*BAR_KEY), BAR_KEY, "left_anti")
-    return kept.unionByName(written.select(*BAR_COLUMNS))
-
-
 def lost_corrections(stored: DataFrame, strict_written: DataFrame, upsert_latest: DataFrame) -> DataFrame:
     """Keys where the upsert result differs from the strict result.
 
