@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import quality, simhash
+from candlewick.llm import exact_dedup, mixing, quality, sharding, simhash
 from candlewick.llm.samples import id_fold
 
 
@@ -35,3 +35,28 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies that each document belongs to, by SimHash of three-word shingles."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one kept of all that have its text, A-Z and a-z being equal."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return exact_dedup.exact_duplicates(docs).select(
+        "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
+    )
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into 16 shards of the same size and mixture of sources."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.stratified_shards(rows, 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """One training epoch in which small sources weigh more than their volume, in random order."""
+    docs = _table(spark, folder, "documents")
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs, 0.7))
