@@ -6,10 +6,12 @@ returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import exact_dedup, mixing, quality, sharding, simhash
+from candlewick.llm import bpe, exact_dedup, mixing, quality, sharding, simhash
 from candlewick.llm.samples import id_fold
 
 
@@ -60,3 +62,19 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """One training epoch in which small sources weigh more than their volume, in random order."""
     docs = _table(spark, folder, "documents")
     return mixing.mix_sources(docs, mixing.tempered_weights(docs, 0.7))
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document, decode it again, and return digests of both.
+
+    ``tokenizer_dir`` holds the rank file and defaults to ``$TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = bpe.Vocabulary.read(path)
+    decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
