@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding with recursive queries.
 
-Spark splits every text into pieces by the tokenizer's pattern. Each partition
-then hands its distinct pieces to an in-process DuckDB as rows of token and
-position. A recursive query joins neighbouring tokens to the merge table and
-contracts the leftmost pair of lowest rank in every piece, until no piece has a
-pair left. Decoding joins tokens to their bytes and concatenates them in order.
+In every Spark partition the distinct pieces of the texts, as the tokenizer's
+pattern splits them, go to an in-process DuckDB as rows of token and position. A
+recursive query joins neighbouring tokens to the merge table and contracts the
+leftmost pair of lowest rank in every piece, until no piece has a pair left.
+Decoding joins the distinct runs of tokens to their bytes and concatenates them in
+order. Each text then takes its pieces from those results.
 
 The work per piece grows with the square of its length, so a run of many
 thousand letters without a break is slow, though right.
@@ -21,14 +22,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: The split pattern of the byte-level vocabularies; (?U) makes \\s cover all Unicode white space.
-SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The split pattern of the byte-level vocabularies.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _PIECES_AT_ONCE = 50_000
-_TOKENS_AT_ONCE = 4_000_000
+_RUNS_AT_ONCE = 200_000
 _NONE = (1 << 20) - 1
 
 # A token row holds its position, the token after it and that token's position.
@@ -58,8 +59,8 @@ SELECT piece, list(token::INTEGER ORDER BY position) AS ids FROM tokens WHERE fi
 """
 
 DECODE_SQL = """
-SELECT text, unhex(string_agg(hex, '' ORDER BY position)) AS bytes
-FROM tokens JOIN vocabulary USING (token) GROUP BY text ORDER BY text
+SELECT run, unhex(string_agg(hex, '' ORDER BY position)) AS bytes
+FROM tokens JOIN vocabulary USING (token) GROUP BY run ORDER BY run
 """
 
 
@@ -109,35 +110,68 @@ def _merge(db: duckdb.DuckDBPyConnection, pieces: pa.Array, byte_tokens: np.ndar
     return db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
 
 
+def _runs(values: np.ndarray, starts: np.ndarray, width: int) -> pa.DictionaryArray:
+    """Cut ``values`` before each of ``starts`` and number the distinct runs of bytes."""
+    offsets = (np.append(starts, len(values)) * width).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
+
+
+def _word_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where texts start, and spaces after a character that is surely no white space.
+
+    No piece of the split pattern reaches over such a space, so that the runs
+    between can be split on their own. Latin letters with accents start with 0xC3.
+    """
+    before, second = np.append(0, data[:-1]), np.append([0, 0], data[:-2])[: len(data)]
+    cut = (data == 0x20) & (((before > 0x20) & (before < 0x7F)) | (second == 0xC3))
+    cut[texts[texts < len(data)]] = True
+    return np.flatnonzero(cut)
+
+
+def _regroup(lists: pa.ListArray, ends: np.ndarray) -> pa.ListArray:
+    """Join consecutive lists; ``ends`` counts the lists up to each new one, from 0."""
+    sizes = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))
+    return pa.ListArray.from_arrays(sizes[ends].astype(np.int32), lists.flatten())
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """One row per document: its id and ``token_ids``.
 
-    Special tokens are never produced; their strings are ordinary text. Null and
-    empty texts have no tokens.
+    ``pattern`` must start a new piece at a space that follows a character other
+    than white space. Special tokens are never produced; their strings are
+    ordinary text. Null and empty texts have no tokens.
     """
-    pieces = F.regexp_extract_all(F.coalesce(text_column, F.lit("")), F.lit(pattern), F.lit(0))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        db, byte_tokens, known = _connect(), vocabulary.byte_tokens(), pa.array(vocabulary.tokens, pa.binary())
+        db, split, byte_tokens = _connect(), regex.compile(pattern), vocabulary.byte_tokens()
         db.register("merges_", pa.table({"pair": vocabulary.pairs, "merged": vocabulary.merged}))
         db.execute("CREATE TABLE merges AS SELECT * FROM merges_")
-        for batch in batches:
-            texts = batch.column(1)
-            coded = texts.flatten().cast(pa.binary()).dictionary_encode()
-            distinct = coded.dictionary
-            whole = pc.index_in(distinct, value_set=known)
-            rest = distinct.filter(whole.is_null())
+        known = pa.array(vocabulary.tokens, pa.binary())
+
+        def merged(pieces: pa.Array) -> pa.ListArray:
+            """Token lists of distinct pieces; a piece that is a token itself stays whole."""
+            whole = pc.index_in(pieces, value_set=known)
+            rest = pieces.filter(whole.is_null())
             lists = [_merge(db, rest.slice(k, _PIECES_AT_ONCE), byte_tokens) for k in range(0, len(rest), _PIECES_AT_ONCE)]
             single = vocabulary.ids[whole.drop_null().to_numpy()].astype(np.int32)
             lists.append(pa.ListArray.from_arrays(np.arange(len(single) + 1, dtype=np.int32), single))
             order = np.argsort(np.concatenate([np.flatnonzero(whole.is_null()), np.flatnonzero(whole.is_valid())]))
-            by_piece = pa.concat_arrays(lists).take(pa.array(order)).take(coded.indices)
-            ends = np.append(0, np.cumsum(pc.list_value_length(by_piece).to_numpy(zero_copy_only=False)))
-            bounds = ends[np.append(0, np.cumsum(pc.list_value_length(texts).to_numpy(zero_copy_only=False)))]
-            ids = pa.ListArray.from_arrays(bounds.astype(np.int32), by_piece.flatten())
+            return pa.concat_arrays(lists).take(pa.array(order))
+
+        for batch in batches:
+            texts = pc.fill_null(batch.column(1), "").cast(pa.binary())
+            ends = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)))
+            data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+            starts = _word_starts(data, ends[:-1])
+            words = _runs(data, starts, 1)
+            parts = [split.findall(w.decode()) for w in words.dictionary.to_pylist()]
+            pieces = pa.array([p.encode() for part in parts for p in part], pa.binary()).dictionary_encode()
+            by_word = _regroup(merged(pieces.dictionary).take(pieces.indices), np.append(0, np.cumsum([*map(len, parts)])).astype(np.int64))
+            ids = _regroup(by_word.take(words.indices), np.searchsorted(starts, ends))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_column, "token_ids"])
 
-    selected = docs.select(id_column, pieces.alias("pieces"))
+    selected = docs.select(id_column, text_column)
     kind = selected.schema[id_column].dataType.simpleString()
     return selected.mapInArrow(tokenize, f"`{id_column}` {kind}, token_ids array<int>")
 
@@ -145,26 +179,37 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", t
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The columns of ``encoded`` and ``decoded``, the bytes that ``token_ids`` stand for.
 
-    Null counts as no tokens. Ids outside the vocabulary stand for no bytes.
+    Null counts as no tokens. Ids outside the vocabulary stand for no bytes. A
+    column that is already named ``decoded`` is replaced.
     """
     given = [c for c in encoded.columns if c != "decoded"]
+    spaced = np.array([i for t, i in zip(vocabulary.tokens, vocabulary.ids) if t[:1] == b" "])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         db = _connect()
         db.register("vocabulary_", pa.table({"token": vocabulary.ids, "hex": [t.hex() for t in vocabulary.tokens]}))
         db.execute("CREATE TABLE vocabulary AS SELECT token::INTEGER AS token, hex FROM vocabulary_")
+
+        def spelled(runs: pa.Array) -> pa.Array:
+            """Bytes of each distinct run of tokens."""
+            sizes = pc.binary_length(runs).to_numpy(zero_copy_only=False) // 4
+            token = np.frombuffer(b"".join(runs.to_pylist()), np.int32)
+            db.register("tokens", pa.table({"run": np.repeat(np.arange(len(runs)), sizes), "position": np.arange(len(token)), "token": token}))
+            found = db.sql(DECODE_SQL).to_arrow_table()
+            at = pc.index_in(pa.array(np.arange(len(runs))), value_set=found["run"].combine_chunks())
+            return pc.fill_null(found["bytes"].combine_chunks().cast(pa.binary()).take(at), b"")
+
         for batch in batches:
             lists = batch.column(given.index("token_ids"))
-            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            texts, out = np.cumsum(sizes) // _TOKENS_AT_ONCE, [b""] * len(lists)
-            for block in np.unique(texts):
-                rows = np.flatnonzero(texts == block)
-                part = lists.slice(rows[0], len(rows))
-                text = np.repeat(rows, sizes[rows])
-                db.register("tokens", pa.table({"text": text, "position": np.arange(len(text)), "token": part.flatten()}))
-                for row, data in db.sql(DECODE_SQL).fetchall():
-                    out[row] = data
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*given, "decoded"])
+            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
+            token = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False).astype(np.int32)
+            starts = np.unique(np.append(np.flatnonzero(np.isin(token, spaced)), ends[:-1][ends[:-1] < len(token)])).astype(np.int64)
+            runs = _runs(token, starts, 4)
+            distinct = runs.dictionary
+            blocks = [spelled(distinct.slice(k, _RUNS_AT_ONCE)) for k in range(0, len(distinct), _RUNS_AT_ONCE)]
+            pieces = pa.concat_arrays([*blocks, pa.array([], pa.binary())]).take(runs.indices)
+            by_text = pa.ListArray.from_arrays(np.searchsorted(starts, ends).astype(np.int32), pieces)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(by_text, b"")], [*given, "decoded"])
 
     selected = encoded.select(*given)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in selected.schema]
