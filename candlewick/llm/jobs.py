@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, exact_dedup, mixing, quality, sharding, simhash
+from candlewick.llm import bpe, exact_dedup, language, mixing, quality, search, sharding, simhash
 from candlewick.llm.samples import id_fold
 
 
@@ -78,3 +78,24 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a fifth of them (``held_out``) never teaches the models."""
+    docs = _table(spark, folder, "documents")
+    held_out = id_fold("doc_id", 5) == 0
+    models = language.fit_languages(docs.where(~held_out))
+    return language.identify(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "fits")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth of them.
+
+    Components are scored as whole 256ths. Vectors that are null or hold a null
+    or non-finite component take no part.
+    """
+    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = _table(spark, folder, "embeddings").where(usable).select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    found = search.top_k(vectors.where("id % 50 = 0"), vectors, 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
