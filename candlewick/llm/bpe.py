@@ -24,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -135,13 +136,14 @@ def _regroup(lists: pa.ListArray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(sizes[ends].astype(np.int32), lists.flatten())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """One row per document: its id and ``token_ids``.
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text_column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The columns ``keep`` of every row, and the ``token_ids`` of its whole text.
 
-    ``pattern`` must start a new piece at a space that follows a character other
+    A kept column that is already named ``token_ids`` is replaced. ``pattern`` must start a new piece at a space that follows a character other
     than white space. Special tokens are never produced; their strings are
     ordinary text. Null and empty texts have no tokens.
     """
+    kept = [c for c in keep if c != "token_ids"]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         db, split, byte_tokens = _connect(), regex.compile(pattern), vocabulary.byte_tokens()
@@ -160,7 +162,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", t
             return pa.concat_arrays(lists).take(pa.array(order))
 
         for batch in batches:
-            texts = pc.fill_null(batch.column(1), "").cast(pa.binary())
+            texts = pc.fill_null(batch.column(0), "").cast(pa.binary())
             ends = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)))
             data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
             starts = _word_starts(data, ends[:-1])
@@ -169,11 +171,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", t
             pieces = pa.array([p.encode() for part in parts for p in part], pa.binary()).dictionary_encode()
             by_word = _regroup(merged(pieces.dictionary).take(pieces.indices), np.append(0, np.cumsum([*map(len, parts)])).astype(np.int64))
             ids = _regroup(by_word.take(words.indices), np.searchsorted(starts, ends))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_column, "token_ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids], [*kept, "token_ids"])
 
-    selected = docs.select(id_column, text_column)
-    kind = selected.schema[id_column].dataType.simpleString()
-    return selected.mapInArrow(tokenize, f"`{id_column}` {kind}, token_ids array<int>")
+    selected = docs.select(F.col(text_column).alias("text_"), *kept)
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in selected.schema.fields[1:]]
+    return selected.mapInArrow(tokenize, ", ".join([*fields, "token_ids array<int>"]))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, exact_dedup, language, mixing, quality, search, sharding, simhash
+from candlewick.llm import bpe, exact_dedup, language, mixing, quality, search, sharding, simhash, toxicity
 from candlewick.llm.samples import id_fold
 
 
@@ -64,14 +64,15 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.tempered_weights(docs, 0.7))
 
 
-def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode every document, decode it again, and return digests of both.
+def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+    """The rank file for many languages in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
+    return bpe.Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
-    ``tokenizer_dir`` holds the rank file and defaults to ``$TOKENIZER_DIR``.
-    """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    vocabulary = bpe.Vocabulary.read(path)
-    decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), vocabulary), vocabulary)
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document, decode it again, and return digests of both."""
+    vocabulary = multilingual_vocabulary(tokenizer_dir)
+    decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), vocabulary, ["doc_id"]), vocabulary)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -99,3 +100,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").where(usable).select(F.col("vec_id").alias("id"), whole.alias("vector"))
     found = search.top_k(vectors.where("id % 50 = 0"), vectors, 5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+#: Label columns in the order in which the chain predicts them.
+HARM_CATEGORIES = ["junk", "toxic"]
+
+
+def harm_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled documents' categories: worthless text, and abuse."""
+    return _table(spark, folder, "labels").select("doc_id", (F.col("quality") == 0).alias("junk"), (F.col("toxic") == 1).alias("toxic"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is toxic, with the probability of every category in the chain."""
+    docs = _table(spark, folder, "documents")
+    chain = toxicity.fit_toxicity(docs, harm_labels(spark, folder), HARM_CATEGORIES)
+    scored = toxicity.score_toxicity(docs, chain, ["doc_id"])
+    return scored.select("doc_id", (F.col("toxic_score") >= 0.5).alias("toxic"), "toxic_score", "junk_score")
