@@ -14,7 +14,7 @@ thousand letters without a break is slow, though right.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 #: The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_PIECES_AT_ONCE = 50_000
-_RUNS_AT_ONCE = 200_000
+_BYTES_AT_ONCE = 6 << 20
+_TOKENS_AT_ONCE = 2 << 20
+_PIECES_AT_ONCE = 20_000
+_RUNS_AT_ONCE = 50_000
 _NONE = (1 << 20) - 1
 
 # A token row holds its position, the token after it and that token's position.
@@ -95,7 +97,7 @@ class Vocabulary:
 
 
 def _connect() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+    return duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
 
 
 def _merge(db: duckdb.DuckDBPyConnection, pieces: pa.Array, byte_tokens: np.ndarray) -> pa.Array:
@@ -111,6 +113,16 @@ def _merge(db: duckdb.DuckDBPyConnection, pieces: pa.Array, byte_tokens: np.ndar
     return db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
 
 
+def _slices(batches: Iterator[pa.RecordBatch], column: int, size: Callable[[pa.Array], pa.Array], most: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that one slice's values add up to about ``most``; one value is never cut."""
+    for batch in batches:
+        sizes = pc.fill_null(size(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        blocks = (np.cumsum(sizes) - sizes) // most
+        starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])) if len(blocks) else []
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def _runs(values: np.ndarray, starts: np.ndarray, width: int) -> pa.DictionaryArray:
     """Cut ``values`` before each of ``starts`` and number the distinct runs of bytes."""
     offsets = (np.append(starts, len(values)) * width).astype(np.int32)
@@ -161,7 +173,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text_column
             order = np.argsort(np.concatenate([np.flatnonzero(whole.is_null()), np.flatnonzero(whole.is_valid())]))
             return pa.concat_arrays(lists).take(pa.array(order))
 
-        for batch in batches:
+        for batch in _slices(batches, 0, pc.binary_length, _BYTES_AT_ONCE):
             texts = pc.fill_null(batch.column(0), "").cast(pa.binary())
             ends = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)))
             data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
@@ -201,7 +213,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             at = pc.index_in(pa.array(np.arange(len(runs))), value_set=found["run"].combine_chunks())
             return pc.fill_null(found["bytes"].combine_chunks().cast(pa.binary()).take(at), b"")
 
-        for batch in batches:
+        for batch in _slices(batches, given.index("token_ids"), pc.list_value_length, _TOKENS_AT_ONCE):
             lists = batch.column(given.index("token_ids"))
             ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
             token = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False).astype(np.int32)
