@@ -16,10 +16,10 @@ def parse_bar_time(text: Column) -> Column:
     Spark's timestamp cast reads ISO-8601 date-times with a space or ``T``,
     with an offset (``-04:00``) or ``Z``, converting them to UTC; a time
     without zone is read in the session time zone, which every job pins to
-    UTC. Impossible dates such as ``0000-00-00 00:00:00`` give null. Unlike
+    UTC. A clock time without a date is null, not a time of today. Impossible dates such as ``0000-00-00 00:00:00`` give null. Unlike
     pattern parsing, a failed parse costs no exception.
     """
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(r"^\s*\d{4}-\d"), text.try_cast("timestamp"))
 
 
 def parse_price(text: Column) -> Column:
@@ -34,6 +34,8 @@ def parse_price(text: Column) -> Column:
 def parse_volume(text: Column) -> Column:
     """The number a volume string spells, truncated toward zero; otherwise 0.
 
-    Negative volumes are kept.
+    Negative volumes are kept. Digits past the 18th decimal place are dropped
+    first, so that no cast can round a fraction up.
     """
+    text = F.regexp_replace(text, r"(\.\d{18})\d+", "$1")
     return F.coalesce(text.try_cast("decimal(38,18)").try_cast("long"), F.lit(0).cast("long"))

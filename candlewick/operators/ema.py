@@ -1,19 +1,15 @@
 """True exponential moving averages, and how far the mart's plain means stray.
 
 ema_n starts at the first staged price and then follows
-``ema = a * p + (1 - a) * previous ema`` with ``a = 2 / (n + 1)``. The
-recurrence is evaluated by pandas (``ewm(adjust=False)``) inside
-``applyInPandas`` on chunks of each ticker's series. A chunk that does not
-start the series begins its recurrence ``context`` bars early, at that bar's
-price; the weight of that wrong start decays as ``(1 - a) ** context``,
-which the context length pushes below double precision. So every value
-equals the full-history recurrence to double precision while no task holds
-more than one chunk.
+``ema = a * p + (1 - a) * previous ema`` with ``a = 2 / (n + 1)``. Long series
+are cut into chunks. Each chunk is evaluated from its own rows alone, as if the
+average before it were zero. The average that truly precedes it, carried from
+chunk to chunk in a small table, then adds its decayed share. So every value
+depends on the whole history, while no task holds more than one chunk.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -24,12 +20,6 @@ from candlewick.operators.indicators import positioned_chunks
 from candlewick.operators.sequence import CHUNK, OWN, POSITION
 
 EMA_CHUNK_ROWS = 4096
-START_WEIGHT_BOUND = 1e-18
-
-
-def ema_context(spans: Sequence[int], bound: float = START_WEIGHT_BOUND) -> int:
-    """Bars of look-back after which a wrong start weighs less than ``bound``."""
-    return max(math.ceil(math.log(bound) / math.log(1 - 2 / (n + 1))) for n in spans)
 
 
 def true_ema(
@@ -38,18 +28,44 @@ def true_ema(
     """(ticker_id, fetched_at, ema_<n> for each span) for every staged bar."""
     spans = list(spans)
     prices = staged.select("ticker_id", "fetched_at", F.col("adj_close").cast("double").alias("p"))
-    chunked = positioned_chunks(prices, ema_context(spans), chunk_rows)
+    chunked = positioned_chunks(prices, 0, chunk_rows)
     names = [f"ema_{n}" for n in spans]
-    schema = "ticker_id long, fetched_at timestamp, " + ", ".join(f"{c} double" for c in names)
+    averages = ", ".join(f"{c} double" for c in names)
 
     def recur(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(POSITION)
-        out = pd.DataFrame({"ticker_id": pdf["ticker_id"], "fetched_at": pdf["fetched_at"]})
+        pdf = pdf[pdf[OWN]].sort_values(POSITION)
+        out = pdf[["ticker_id", CHUNK, "fetched_at"]].assign(step=range(1, len(pdf) + 1))
+        first = pdf[CHUNK].iloc[0] == 0
         for n, name in zip(spans, names):
-            out[name] = pdf["p"].ewm(alpha=2 / (n + 1), adjust=False).mean()
-        return out[pdf[OWN].to_numpy()]
+            before = pd.Series([pdf["p"].iloc[0] if first else 0.0])
+            series = pd.concat([before, pdf["p"]])
+            out[name] = series.ewm(alpha=2 / (n + 1), adjust=False).mean().to_numpy()[1:]
+        return out
 
-    return chunked.groupBy("ticker_id", CHUNK).applyInPandas(recur, schema)
+    def carry(ends: pd.DataFrame) -> pd.DataFrame:
+        ends = ends.sort_values(CHUNK)
+        for n, name in zip(spans, names):
+            before, carried = 0.0, []
+            for value, rows in zip(ends[name], ends["step"]):
+                carried.append(before)
+                before = value + (1 - 2 / (n + 1)) ** rows * before
+            ends[name] = carried
+        return ends[["ticker_id", CHUNK, *names]]
+
+    alone = chunked.groupBy("ticker_id", CHUNK).applyInPandas(
+        recur, f"ticker_id long, {CHUNK} long, fetched_at timestamp, step long, {averages}"
+    ).checkpoint()
+    ends = alone.groupBy("ticker_id", CHUNK).agg(F.max("step").alias("step"), *(F.max_by(c, "step").alias(c) for c in names))
+    carried = ends.groupBy("ticker_id").applyInPandas(carry, f"ticker_id long, {CHUNK} long, {averages}")
+    carried = carried.select("ticker_id", CHUNK, *(F.col(c).alias(f"{c}_before") for c in names))
+    return alone.join(carried, ["ticker_id", CHUNK]).select(
+        "ticker_id",
+        "fetched_at",
+        *(
+            (F.col(c) + F.pow(F.lit(1 - 2 / (n + 1)), F.col("step")) * F.col(f"{c}_before")).alias(c)
+            for n, c in zip(spans, names)
+        ),
+    )
 
 
 def ema_gap_summary(approx: DataFrame, exact: DataFrame, tolerance: float = 0.02) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.indicators import DEFAULT_PERIODS, bar_metrics
+from candlewick.operators.sessions import landed_responses
 
 
 def symbol_frame(spark: SparkSession, symbols: Iterable[str] | DataFrame) -> DataFrame:
@@ -151,9 +152,9 @@ def watchlist_overview(entries: DataFrame, dim: DataFrame, overview: DataFrame)
     )
 
 
-def notice_latency(sends: DataFrame, accuracy: int = 10000) -> DataFrame:
+def notice_latency(sends: DataFrame) -> DataFrame:
     """Per alert type and channel: notices, and seconds from bar start to send
-    (median and 95th percentile from a bounded sketch, and the maximum)."""
+    (exact median and 95th percentile, and the maximum)."""
     delay = F.expr("(unix_micros(sent_at) - unix_micros(fetched_at)) div 1000000")
     return (
         sends.where(F.col("fetched_at").isNotNull())
@@ -161,8 +162,34 @@ def notice_latency(sends: DataFrame, accuracy: int = 10000) -> DataFrame:
         .groupBy("alert_type", "channel")
         .agg(
             F.count(F.lit(1)).alias("notices"),
-            F.percentile_approx("delay", 0.5, accuracy).alias("median_delay_seconds"),
-            F.percentile_approx("delay", 0.95, accuracy).alias("p95_delay_seconds"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").cast("long").alias("median_delay_seconds"),
+            F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").cast("long").alias("p95_delay_seconds"),
             F.max("delay").alias("max_delay_seconds"),
         )
     )
+
+
+def response_freshness(parsed: DataFrame, vendor: DataFrame, dim: DataFrame) -> DataFrame:
+    """One row per active ticker: its newest response, and the newest bar in it.
+
+    A feed that stalls keeps landing responses whose newest bar stays behind, so
+    ``trail_seconds`` grows long before a watermark looks old. Only exact symbols
+    match. Without a response, or a valid bar in it, the values are null.
+    """
+    newest = (
+        landed_responses(vendor)
+        .groupBy("symbol")
+        .agg(F.max(F.struct("landed_at", "response_id")).alias("newest"))
+        .select("symbol", "newest.response_id", "newest.landed_at")
+    )
+    newest_bars = (
+        parsed.where(F.col("reason").isNull()).groupBy("response_id").agg(F.max("fetched_at").alias("newest_bar_at"))
+    )
+    trail = F.expr("(unix_micros(landed_at) - unix_micros(newest_bar_at)) div 1000000")
+    return (
+        dim.where("is_active")
+        .select("ticker_id", "symbol")
+        .join(newest, "symbol", "left")
+        .join(newest_bars, "response_id", "left")
+        .select("ticker_id", "symbol", "response_id", "landed_at", "newest_bar_at", trail.alias("trail_seconds"))
+    )

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import cleaning, loading, sessions, tickers
+from candlewick.operators import cleaning, loading, reports, sessions, tickers
 from candlewick.operators.indicators import bar_metrics, indicator_mart, stage_prices
 from candlewick.operators.reports import latest_rows
 from candlewick.plans.marts import refresh_from_bars
@@ -118,6 +118,14 @@ def fetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def response_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per active ticker, its newest landed response and how far the newest bar in it trails the landing."""
+    configure(spark)
+    return reports.response_freshness(
+        _parsed(spark, base_dir), _vendor(spark, base_dir), read_table(spark, base_dir, "ticker_dim")
+    )
+
+
 def latest_bars_per_ticker(spark: SparkSession, base_dir: str, n: int = 90) -> DataFrame:
     """The newest ``n`` stored bars of every ticker."""
     configure(spark)
@@ -266,7 +274,8 @@ def ingest_selected_symbols(
     """Manual strict load of the responses of chosen symbols, without marts.
 
     Default symbols: those on the watchlists. Prints one JSON summary line
-    per symbol; a rejected symbol does not stop the others.
+    per symbol, with status ``no_data`` where nothing landed for it; a rejected
+    symbol does not stop the others.
     """
     configure(spark)
     if symbols is None:
@@ -283,9 +292,10 @@ def ingest_selected_symbols(
         F.max("new_high_ts").alias("new_high_ts"),
         F.max(F.when(F.col("status") == "success", 1).otherwise(0)).alias("_ok"),
     )
-    for row in per_symbol.collect():
+    requested = chosen.select("symbol").distinct().join(per_symbol, "symbol", "left")
+    for row in requested.toLocalIterator():
         line = row.asDict()
-        line["status"] = "success" if line.pop("_ok") else "rejected"
+        line["status"] = {1: "success", 0: "rejected", None: "no_data"}[line.pop("_ok")]
         print(json.dumps(line, default=str))
     return store.read().select(*BAR_COLUMNS)
 

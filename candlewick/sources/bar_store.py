@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.schemas import BAR_KEY, BAR_TABLE
+from candlewick.sources.tables import committed
 
 MONTH = "month"
 
@@ -67,18 +68,13 @@ class LatestTimes:
         ])
 
     def read(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(self._schema()).parquet(self.path)
-            df.columns
-            return df
-        except AnalysisException:
-            return None
+        return committed(self.spark, self.path, self._schema())
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.entity).agg(F.max(self.time_col).alias("watermark"))
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
-        self._latest(rows).coalesce(1).write.mode("overwrite").parquet(self.path)
+        self._latest(rows).repartition(1).write.mode("overwrite").parquet(self.path)
         return self.read()
 
     def advance(self, written: DataFrame) -> None:
@@ -90,7 +86,7 @@ class LatestTimes:
                 F.max("watermark").alias("watermark")
             )
         # Checkpointed first, so the overwrite never reads the files it replaces.
-        fresh.coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(self.path)
+        fresh.repartition(1).checkpoint(eager=True).write.mode("overwrite").parquet(self.path)
 
 
 class MonthTable:
@@ -195,11 +191,14 @@ class MonthTable:
             held = self.read_months(months).select(*self.key)
             incoming = incoming.join(held, self.key, "left_anti")
         staged_path = f"{staging_dir.rstrip('/')}/append"
-        self._layout(incoming).write.mode("overwrite").partitionBy(MONTH).parquet(staged_path)
+        staging = self._layout(incoming).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        staging.partitionBy(MONTH).parquet(staged_path)
         staged = self._reader(staged_path).select(*self.columns, MONTH)
         staged.write.mode("append").partitionBy(MONTH).parquet(self.path)
         if self.latest_times is not None:
-            self.latest_times.advance(staged)
+            # From all rows: a load that stopped between the append and this
+            # step finds nothing left to stage when it is repeated.
+            self.latest_times.advance(rows)
         return months
 
     def _months_of(self, rows: DataFrame) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlewick.schemas import TABLES
 
@@ -10,3 +11,16 @@ from candlewick.schemas import TABLES
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.schema(TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def committed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None where no finished write has left one.
+
+    Spark marks a finished write with a ``_SUCCESS`` file; a folder without it
+    is missing, empty or was left half written.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)

@@ -23,7 +23,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +32,7 @@ from candlewick.plans.loads import affected_metrics
 from candlewick.plans.storage import materialize, publish
 from candlewick.schemas import BAR_KEY, VENDOR_BARS
 from candlewick.sources.bar_store import MonthTable
+from candlewick.sources.tables import committed
 
 
 @dataclass
@@ -45,15 +45,6 @@ class StreamTargets:
     alerts_dir: str | None = None         # alerts on newly written bars, if given
 
 
-def _committed(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
-
-
 def process_batch(
     batch: DataFrame,
     epoch_id: int,
@@ -64,7 +55,7 @@ def process_batch(
     """Apply one micro-batch of landed rows (idempotent per epoch)."""
     spark = batch.sparkSession
     epoch_dir = f"{targets.work_dir}/epoch={epoch_id}"
-    written = _committed(spark, f"{epoch_dir}/written")
+    written = committed(spark, f"{epoch_dir}/written")
     if written is None:
         parsed = materialize(cleaning.parse_rows(cleaning.distinct_rows(batch)))
         result = loading.strict_load(parsed, dim, targets.bars.watermarks(), now)

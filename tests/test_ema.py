@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from builders import series_bars
-from candlewick.operators.ema import ema_context, true_ema
+from candlewick.operators.ema import true_ema
 from candlewick.operators.indicators import stage_prices
 
 
@@ -29,5 +29,9 @@ def test_true_ema_matches_recurrence_across_chunks(spark):
         assert max(abs(g - e) / e for g, e in zip(got, expected)) < 1e-12
 
 
-def test_context_is_long_enough():
-    assert (1 - 2 / 27) ** ema_context([26]) < 1e-17
+def test_a_huge_first_price_is_never_forgotten(spark):
+    prices = [900_000.0] + [1.0 + i % 3 / 10 for i in range(299)]
+    staged = stage_prices(series_bars(spark, prices))
+    rows = sorted(true_ema(staged, chunk_rows=32).collect(), key=lambda r: r.fetched_at)
+    expected = _recurrence([float(r.adj_close) for r in sorted(staged.collect(), key=lambda r: r.fetched_at)], 26)
+    assert max(abs(r.ema_26 - e) / e for r, e in zip(rows, expected)) < 1e-12

@@ -177,7 +177,8 @@ def test_selected_symbols_print_one_summary_each(spark, data_root, capsys):
     bars = ingest_selected_symbols(spark, base, symbols)
     lines = [json.loads(x) for x in capsys.readouterr().out.splitlines() if x.startswith("{")]
     by_symbol = {x["symbol"]: x for x in lines}
-    assert set(by_symbol) <= set(symbols) and symbols[0] in by_symbol
+    assert set(by_symbol) == set(symbols) and len(lines) == len(symbols)
+    assert by_symbol["NOPE"]["status"] == "no_data"
     assert by_symbol[symbols[0]]["status"] == "success"
     stored_ids = {r.ticker_id for r in read_table(spark, base, "stored_bars").select("ticker_id").distinct().collect()}
     chosen = read_table(spark, base, "ticker_dim").where(f"symbol = '{symbols[0]}'").first().ticker_id

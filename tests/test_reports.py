@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
-from builders import START, dim, sends, series_bars
+from builders import START, dim, sends, series_bars, vendor
 from candlewick.operators import reports
 from candlewick.operators.alerts import alerts
 from candlewick.operators.indicators import bar_metrics, stage_prices
@@ -71,3 +71,23 @@ def test_watchlist_overview_and_notice_latency(spark):
     ])
     [row] = reports.notice_latency(notices).collect()
     assert (row.notices, row.median_delay_seconds, row.max_delay_seconds) == (3, 120, 600)
+
+
+def test_response_freshness_finds_a_stalled_feed(spark):
+    from candlewick.operators import cleaning
+    from candlewick.operators.reports import response_freshness
+
+    at = lambda day, hour: datetime(2025, 3, day, hour, tzinfo=timezone.utc)
+    bar = lambda response, symbol, landed, text, close="1": (response, 0, symbol, landed, text, "1", "1", "1", close, "5")
+    rows = vendor(spark, [
+        bar(1, "LIVE", at(3, 15), "2025-03-03 14:30:00"),
+        bar(2, "STALL", at(3, 15), "2025-03-03 14:30:00"),
+        bar(3, "STALL", at(5, 15), "2025-03-03 14:30:00"),
+        bar(4, "JUNK", at(5, 15), "14:30"),
+        bar(5, "live", at(6, 15), "2025-03-06 14:30:00"),
+    ])
+    parsed = cleaning.parse_rows(cleaning.distinct_rows(rows))
+    found = response_freshness(parsed, rows, dim(spark, [(1, "LIVE", True), (2, "STALL", True), (3, "JUNK", True), (4, "NONE", True), (5, "live", False)]))
+    assert {r.symbol: (r.response_id, r.trail_seconds) for r in found.collect()} == {
+        "LIVE": (1, 1800), "STALL": (3, 2 * 86400 + 1800), "JUNK": (4, None), "NONE": (None, None),
+    }

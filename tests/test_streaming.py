@@ -11,7 +11,7 @@ from candlewick.plans.loads import run_load
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY, INDICATOR_MART
 from candlewick.sources.bar_store import MonthTable
 from candlewick.sources.tables import read_table
-from candlewick.streaming.ingest_stream import StreamTargets, start_load_stream, stream_alerts
+from candlewick.streaming.ingest_stream import StreamTargets, process_batch, start_load_stream, stream_alerts
 
 
 def _land(vendor, landing, cut_points):
@@ -73,3 +73,46 @@ def test_stream_with_restart_equals_batch(spark, data_root, scratch):
     got = stream_alerts(spark, f"{scratch}/alerts")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected_alerts.collect())
     assert got.count() == got.distinct().count()
+
+
+def _bars(store):
+    return sorted(tuple(r) for r in store.read().select(*BAR_KEY, "close", "volume").collect())
+
+
+def _marks(store):
+    return sorted(tuple(r) for r in store.watermarks().collect())
+
+
+def test_a_repeated_or_interrupted_batch_leaves_the_same_table(spark, data_root, scratch, monkeypatch):
+    import os
+
+    base = str(data_root / "sf0.001")
+    vendor, tickers = read_table(spark, base, "vendor_bars"), read_table(spark, base, "ticker_dim")
+    stores = []
+    for name in ("clean", "repeated", "interrupted"):
+        store = MonthTable(spark, f"{scratch}/{name}")
+        store.write_all(read_table(spark, base, "stored_bars"))
+        stores.append((store, StreamTargets(store, f"{scratch}/{name}-epochs")))
+    (clean, once), (repeated, twice), (interrupted, stopped) = stores
+    process_batch(vendor, 0, tickers, once)
+    process_batch(vendor, 0, tickers, twice)
+    process_batch(vendor, 0, tickers, twice)
+
+    def stop(rows):
+        raise RuntimeError("stopped between the append and the watermarks")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(interrupted.latest_times, "advance", stop)
+        try:
+            process_batch(vendor, 0, tickers, stopped)
+        except RuntimeError:
+            pass
+    process_batch(vendor, 0, tickers, stopped)
+    assert _bars(repeated) == _bars(clean) == _bars(interrupted)
+    assert _marks(repeated) == _marks(clean) == _marks(interrupted)
+
+    # An empty watermark folder, as a stopped overwrite leaves it, is rebuilt from the bars.
+    fresh = MonthTable(spark, f"{scratch}/fresh")
+    os.makedirs(f"{scratch}/fresh_watermarks")
+    fresh._overwrite_months(fresh._layout(clean.read()), fresh.path)
+    assert _marks(fresh) == _marks(clean)
