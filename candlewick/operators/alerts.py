@@ -46,12 +46,14 @@ _RULES = {
 }
 
 
-def alerts(metrics: DataFrame, types: Sequence[str] = ALERT_TYPES) -> DataFrame:
-    """Alert rows raised by ``metrics`` for the given alert types."""
+def fired_alerts(types: Sequence[str] = ALERT_TYPES) -> str:
+    """SQL for the array of alerts of the given types that a row of the metrics raises."""
     unknown = [t for t in types if t not in _RULES]
     if unknown:
         raise ValueError(f"unknown alert types: {unknown}")
-    candidates = ", ".join(_RULES[t] for t in types)
-    return metrics.selectExpr(
-        "ticker_id", "fetched_at", f"inline(filter(array({candidates}), c -> c.fired))"
-    ).select("ticker_id", "fetched_at", "alert_type", "metric_value", "threshold")
+    return f"filter(array({', '.join(_RULES[t] for t in types)}), c -> c.fired)"
+
+
+def alerts(metrics: DataFrame, types: Sequence[str] = ALERT_TYPES) -> DataFrame:
+    """Alert rows raised by ``metrics`` for the given alert types."""
+    return metrics.selectExpr("ticker_id", "fetched_at", f"inline({fired_alerts(types)})").select("ticker_id", "fetched_at", "alert_type", "metric_value", "threshold")

@@ -91,9 +91,10 @@ def response_watermarks(responses: DataFrame, marks: DataFrame) -> DataFrame:
 
 def bars_after_watermark(parsed: DataFrame, responses: DataFrame, stored: DataFrame) -> DataFrame:
     """Valid bars of resolved responses newer than the stored watermark (one batch)."""
-    bars = resolved_bars(parsed, responses)
+    # The watermark travels with the response, of which a ticker has far fewer than bars.
+    marks = responses.join(watermarks(stored), "ticker_id", "left").select("response_id", "watermark")
     return (
-        bars.join(watermarks(stored), "ticker_id", "left")
+        resolved_bars(parsed, responses).join(marks, "response_id")
         .where(F.col("watermark").isNull() | (F.col("fetched_at") > F.col("watermark")))
         .select("response_id", "seq", "ticker_id", "fetched_at", *BAR_VALUES)
     )

@@ -14,25 +14,35 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.alerts import fired_alerts
 from candlewick.schemas import ALERT_TYPES
 
 
-def not_null_counts(df: DataFrame, mart: str, columns: Sequence[str]) -> DataFrame:
-    """One row per column: (mart, column_name, violations = null rows)."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stacked = F.inline(
-        F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("violations"))
-            for c in columns
-        ])
+def mart_counts(metrics: DataFrame) -> DataFrame:
+    """Violations of the eight mart checks, as (check_name, violations).
+
+    The three marts are cut from the rows of ``metrics``, so one aggregate over
+    them answers every check.
+    """
+    rsi = F.col("rsi_14")
+    unaccepted = F.filter(
+        F.expr(f"transform({fired_alerts()}, c -> c.alert_type)"), lambda t: t.isNotNull() & ~t.isin(ALERT_TYPES)
     )
-    return agg.select(F.lit(mart).alias("mart"), stacked)
+    return _stack(metrics.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"price_{c}_not_null") for c in ("ticker_id", "fetched_at", "adj_close")],
+        *[F.count_if(F.col(c).isNull()).alias(f"indicator_{c}_not_null") for c in ("ticker_id", "fetched_at", "rsi_14")],
+        F.coalesce(F.sum(F.size(unaccepted)), F.lit(0)).alias("alert_type_accepted"),
+        F.count_if(rsi.isNotNull() & ~rsi.between(0, 100)).alias("rsi_14_in_range"),
+    ))
 
 
-def mart_not_null(prices: DataFrame, indicators: DataFrame) -> DataFrame:
+def mart_not_null(metrics: DataFrame) -> DataFrame:
     """The six not-null assertions on the price and indicator marts."""
-    return not_null_counts(prices, "price", ["ticker_id", "fetched_at", "adj_close"]).unionByName(
-        not_null_counts(indicators, "indicator", ["ticker_id", "fetched_at", "rsi_14"])
+    name = r"^([a-z]+)_(.+)_not_null$"
+    return mart_counts(metrics).where(F.col("check_name").rlike(name)).select(
+        F.regexp_extract("check_name", name, 1).alias("mart"),
+        F.regexp_extract("check_name", name, 2).alias("column_name"),
+        "violations",
     )
 
 
@@ -126,35 +136,22 @@ def arrival_lag(stored: DataFrame) -> DataFrame:
     return stored.select("ticker_id", "fetched_at", "ingested_at", seconds.alias("lag_seconds"))
 
 
-def quality_report(
-    stored: DataFrame,
-    dim: DataFrame,
-    prices: DataFrame,
-    indicators: DataFrame,
-    alert_rows: DataFrame,
-) -> DataFrame:
-    """One row per check with its violation count (eleven rows)."""
-    price_counts = prices.agg(
-        F.count_if(F.col("ticker_id").isNull()).alias("price_ticker_id_not_null"),
-        F.count_if(F.col("fetched_at").isNull()).alias("price_fetched_at_not_null"),
-        F.count_if(F.col("adj_close").isNull()).alias("price_adj_close_not_null"),
-    )
-    rsi = F.col("rsi_14")
-    indicator_counts = indicators.agg(
-        F.count_if(F.col("ticker_id").isNull()).alias("indicator_ticker_id_not_null"),
-        F.count_if(F.col("fetched_at").isNull()).alias("indicator_fetched_at_not_null"),
-        F.count_if(rsi.isNull()).alias("indicator_rsi_14_not_null"),
-        F.count_if(rsi.isNotNull() & ~rsi.between(0, 100)).alias("rsi_14_in_range"),
-    )
-    alert_counts = alert_rows.agg(
-        F.count_if(
-            F.col("alert_type").isNotNull() & ~F.col("alert_type").isin(ALERT_TYPES)
-        ).alias("alert_type_accepted")
-    )
-    key_counts = (
+def quality_report(stored: DataFrame, dim: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One row per check with its violation count (eleven rows).
+
+    Bars, metrics and dimension are each read once.
+    """
+    known = dim.where(F.col("ticker_id").isNotNull()).select("ticker_id").distinct().withColumn("known", F.lit(True))
+    bar_counts = (
         stored.groupBy("ticker_id", "fetched_at")
         .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") > 1).alias("bar_key_unique"))
+        .groupBy("ticker_id")
+        .agg(F.count_if(F.col("n") > 1).alias("repeated"), F.sum("n").alias("n"))
+        .join(known, "ticker_id", "left")
+        .agg(
+            F.coalesce(F.sum("repeated"), F.lit(0)).alias("bar_key_unique"),
+            F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("bar_ticker_known"),
+        )
     )
     symbol_counts = (
         dim.where(F.col("symbol").isNotNull())
@@ -162,15 +159,7 @@ def quality_report(
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.count_if(F.col("n") > 1).alias("symbol_unique"))
     )
-    known = dim.select("ticker_id").where(F.col("ticker_id").isNotNull()).distinct()
-    orphan_counts = (
-        stored.groupBy("ticker_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(known, "ticker_id", "left_anti")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("bar_ticker_known"))
-    )
-    parts = [price_counts, indicator_counts, alert_counts, key_counts, symbol_counts, orphan_counts]
-    return reduce(DataFrame.unionByName, [_stack(part) for part in parts])
+    return mart_counts(metrics).unionByName(_stack(bar_counts)).unionByName(_stack(symbol_counts))
 
 
 def _stack(one_row: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from candlewick.operators.reports import latest_rows
 from candlewick.plans.marts import refresh_from_bars
 from candlewick.plans.storage import materialize, publish
 from candlewick.schemas import BAR_COLUMNS, INDICATOR_MART
-from candlewick.session import configure, run_dir
+from candlewick.session import configure, mart_dir, run_dir
 from candlewick.sources.bar_store import MonthTable, month_label, previous_month
 from candlewick.sources.tables import read_table
 
@@ -172,17 +172,22 @@ def missing_session_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- the bar table ---------------------------------------------------------------------------
 
-def adopt_bar_table(spark: SparkSession, base_dir: str, path: str) -> MonthTable:
-    """Lay the stored bar table out by month at ``path`` and return it."""
+def open_bar_table(spark: SparkSession, base_dir: str, path: str | None = None) -> MonthTable:
+    """The bar table at ``path`` (default: a fresh folder), which starts from the stored bars.
+
+    Months that no load has changed are read where the stored bars lie. Pass the
+    same ``path`` again to go on from what earlier loads left there.
+    """
     configure(spark)
-    store = MonthTable(spark, path)
-    store.write_all(read_table(spark, base_dir, "stored_bars"))
-    return store
+    stored = read_table(spark, base_dir, "stored_bars")
+    return MonthTable(spark, path or f"{run_dir(spark, 'bars')}/bars", base=stored)
 
 
-def write_bars_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def write_bars_by_month(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """The stored bars written partitioned by calendar month of bar time."""
-    store = adopt_bar_table(spark, base_dir, f"{run_dir(spark, 'bars')}/bars")
+    configure(spark)
+    store = MonthTable(spark, path or f"{run_dir(spark, 'bars')}/bars")
+    store.write_all(read_table(spark, base_dir, "stored_bars"))
     return store.read()
 
 
@@ -191,10 +196,14 @@ def read_bar_range(
     base_dir: str,
     start: datetime = DEFAULT_RANGE[0],
     end: datetime = DEFAULT_RANGE[1],
+    table: str | None = None,
 ) -> DataFrame:
-    """Stored bars with ``start <= fetched_at < end``, read from the overlapping months."""
-    store = adopt_bar_table(spark, base_dir, f"{run_dir(spark, 'bars')}/bars")
-    return store.read_range(start, end).select(*BAR_COLUMNS)
+    """Bars with ``start <= fetched_at < end``, read from the overlapping months.
+
+    ``table`` names a bar table that loads have written to; by default the
+    stored bars are read as they are.
+    """
+    return open_bar_table(spark, base_dir, table).read_range(start, end).select(*BAR_COLUMNS)
 
 
 def run_load(
@@ -239,9 +248,9 @@ def run_load(
     return {"summary": summary, "rejected": rejected, "written": written, "months": months}
 
 
-def _load(spark: SparkSession, base_dir: str, policy: str, symbols: DataFrame | None = None):
+def _load(spark: SparkSession, base_dir: str, policy: str, table: str | None, symbols: DataFrame | None = None):
     run = run_dir(spark, f"load-{policy}")
-    store = adopt_bar_table(spark, base_dir, f"{run}/bars")
+    store = open_bar_table(spark, base_dir, table)
     vendor = _vendor(spark, base_dir)
     if symbols is not None:
         vendor = vendor.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
@@ -250,26 +259,29 @@ def _load(spark: SparkSession, base_dir: str, policy: str, symbols: DataFrame |
     return store, outcome
 
 
-def ingest_landed_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Strict, replay-safe load of all landed responses; returns the bar table."""
-    store, _ = _load(spark, base_dir, "strict")
+def ingest_landed_bars(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Strict, replay-safe load of all landed responses into ``table``; returns the bar table."""
+    store, _ = _load(spark, base_dir, "strict", table)
     return store.read().select(*BAR_COLUMNS)
 
 
-def ingest_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_run_summary(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """One summary row per landed response of a strict load."""
-    _, outcome = _load(spark, base_dir, "strict")
+    _, outcome = _load(spark, base_dir, "strict", table)
     return outcome["summary"]
 
 
-def upsert_late_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert load of all landed responses; returns the bar table."""
-    store, _ = _load(spark, base_dir, "upsert")
+def upsert_late_bars(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert load of all landed responses into ``table``; returns the bar table."""
+    store, _ = _load(spark, base_dir, "upsert", table)
     return store.read().select(*BAR_COLUMNS)
 
 
 def ingest_selected_symbols(
-    spark: SparkSession, base_dir: str, symbols: Iterable[str] | DataFrame | None = None
+    spark: SparkSession,
+    base_dir: str,
+    symbols: Iterable[str] | DataFrame | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Manual strict load of the responses of chosen symbols, without marts.
 
@@ -284,7 +296,7 @@ def ingest_selected_symbols(
         chosen = symbols
     else:
         chosen = spark.createDataFrame([(x,) for x in dict.fromkeys(symbols)], "symbol string")
-    store, outcome = _load(spark, base_dir, "strict", chosen)
+    store, outcome = _load(spark, base_dir, "strict", table, chosen)
     per_symbol = outcome["summary"].groupBy("symbol").agg(
         F.first("ticker_id", ignorenulls=True).alias("ticker_id"),
         F.sum("rows_upserted").alias("rows_upserted"),
@@ -302,26 +314,26 @@ def ingest_selected_symbols(
 
 def lost_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bars the strict load drops but the upsert policy would keep."""
-    parsed = _parsed(spark, base_dir)
+    parsed = materialize(_parsed(spark, base_dir))
     dim = read_table(spark, base_dir, "ticker_dim")
     stored = read_table(spark, base_dir, "stored_bars")
-    strict = loading.strict_load(parsed, dim, tickers.watermarks(stored))
-    responses = loading.landed_responses(parsed, dim)
+    responses = materialize(loading.landed_responses(parsed, dim))
+    strict = loading.strict_load(parsed, dim, tickers.watermarks(stored), responses=responses)
     latest = loading.last_write_wins(loading.resolved_bars(parsed, responses))
     return loading.lost_corrections(stored, strict.written, latest)
 
 
 # -- the hourly job ----------------------------------------------------------------------------
 
-def hourly_market_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+def hourly_market_cycle(
+    spark: SparkSession, base_dir: str, table: str | None = None, marts: str | None = None
+) -> DataFrame:
     """Strict load of the landed responses, then a full mart rebuild and checks.
 
     Returns the alert mart over the loaded bar table.
     """
-    run = run_dir(spark, "hourly")
-    store = adopt_bar_table(spark, base_dir, f"{run}/bars")
-    run_load(_parsed(spark, base_dir), read_table(spark, base_dir, "ticker_dim"), store, run)
-    return refresh_from_bars(store.read().select(*BAR_COLUMNS), f"{run}/marts")["alerts"]
+    store, _ = _load(spark, base_dir, "strict", table)
+    return refresh_from_bars(store.read().select(*BAR_COLUMNS), marts or mart_dir(spark, base_dir))["alerts"]
 
 
 def affected_metrics(store: MonthTable, written: DataFrame, lookback: int = 49) -> DataFrame:
@@ -355,17 +367,18 @@ def affected_metrics(store: MonthTable, written: DataFrame, lookback: int = 49)
     return metrics.where(F.col("fetched_at") >= F.col("_first")).drop("_first")
 
 
-def incremental_indicator_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def incremental_indicator_refresh(
+    spark: SparkSession, base_dir: str, table: str | None = None, mart_path: str | None = None
+) -> DataFrame:
     """After a strict load, recompute and rewrite only the affected indicator rows.
 
-    The indicator mart is kept by month; only months holding affected rows
-    are rewritten. Returns the recomputed rows.
+    ``mart_path`` names an indicator mart kept by month; only its months that
+    hold affected rows are rewritten. Without one, a fresh mart takes the affected
+    rows alone, since nothing else needs computing. Returns the recomputed rows.
     """
     run = run_dir(spark, "incremental")
-    store = adopt_bar_table(spark, base_dir, f"{run}/bars")
-    mart = MonthTable(spark, f"{run}/fact_indicators", INDICATOR_MART, track_latest=False)
-    mart.write_all(indicator_mart(bar_metrics(stage_prices(store.read().select(*BAR_COLUMNS)))))
-    outcome = run_load(_parsed(spark, base_dir), read_table(spark, base_dir, "ticker_dim"), store, run)
+    mart = MonthTable(spark, mart_path or f"{run}/fact_indicators", INDICATOR_MART, track_latest=False)
+    store, outcome = _load(spark, base_dir, "strict", table)
     rows = publish(
         indicator_mart(affected_metrics(store, outcome["written"])),
         f"{run}/affected_indicators",

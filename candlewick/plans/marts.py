@@ -12,15 +12,15 @@ from candlewick.operators import ema as ema_ops
 from candlewick.operators import indicators as ind
 from candlewick.operators import quality
 from candlewick.operators import reports
-from candlewick.plans.storage import materialize, publish
+from candlewick.plans.storage import materialize, replace_mart
 from candlewick.schemas import ALERT_TYPES
-from candlewick.session import configure, run_dir
+from candlewick.session import configure, mart_dir
 from candlewick.sources.tables import read_table
 
 UTC = timezone.utc
-# Dashboard range used when none is given: the calendar year of the bars.
-DEFAULT_START = datetime(2025, 1, 1, tzinfo=UTC)
-DEFAULT_END = datetime(2026, 1, 1, tzinfo=UTC)
+# Dashboard range used when none is given: all of history.
+DEFAULT_START = datetime(1900, 1, 1, tzinfo=UTC)
+DEFAULT_END = datetime(2200, 1, 1, tzinfo=UTC)
 
 
 def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,9 +55,9 @@ def price_mart_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ind.price_mart(_metrics(spark, base_dir))
 
 
-def price_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and publish the price mart (replaced in full)."""
-    return publish(price_mart_rows(spark, base_dir), f"{run_dir(spark, 'marts')}/fact_prices")
+def price_mart(spark: SparkSession, base_dir: str, marts: str | None = None) -> DataFrame:
+    """Build the price mart and replace the one in ``marts`` (default: the lasting folder of ``base_dir``)."""
+    return replace_mart(price_mart_rows(spark, base_dir), marts or mart_dir(spark, base_dir), "fact_prices")
 
 
 # -- indicator parts -------------------------------------------------------------
@@ -121,9 +121,9 @@ def indicator_mart_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ind.indicator_mart(_metrics(spark, base_dir))
 
 
-def indicator_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and publish the indicator mart (replaced in full)."""
-    return publish(indicator_mart_rows(spark, base_dir), f"{run_dir(spark, 'marts')}/fact_indicators")
+def indicator_mart(spark: SparkSession, base_dir: str, marts: str | None = None) -> DataFrame:
+    """Build the indicator mart and replace the one in ``marts``."""
+    return replace_mart(indicator_mart_rows(spark, base_dir), marts or mart_dir(spark, base_dir), "fact_indicators")
 
 
 def true_ema_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,9 +173,9 @@ def alert_mart_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return _alerts(spark, base_dir)
 
 
-def alert_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and publish the alert mart (replaced in full)."""
-    return publish(alert_mart_rows(spark, base_dir), f"{run_dir(spark, 'marts')}/fact_alerts")
+def alert_mart(spark: SparkSession, base_dir: str, marts: str | None = None) -> DataFrame:
+    """Build the alert mart and replace the one in ``marts``."""
+    return replace_mart(alert_mart_rows(spark, base_dir), marts or mart_dir(spark, base_dir), "fact_alerts")
 
 
 # -- refresh job -------------------------------------------------------------------
@@ -188,41 +188,25 @@ def refresh_from_bars(stored: DataFrame, mart_root: str) -> dict[str, DataFrame]
     raise, so a failing check does not block the next load.
     """
     metrics = materialize(ind.bar_metrics(ind.stage_prices(stored)))
-    prices = publish(ind.price_mart(metrics), f"{mart_root}/fact_prices")
-    indicators = publish(ind.indicator_mart(metrics), f"{mart_root}/fact_indicators")
-    alerts = publish(alert_ops.alerts(metrics), f"{mart_root}/fact_alerts")
-    checks = (
-        quality.mart_not_null(prices, indicators)
-        .select(F.concat_ws("_", "mart", "column_name", F.lit("not_null")).alias("check_name"), "violations")
-        .unionByName(
-            alerts.agg(
-                F.count_if(F.col("alert_type").isNotNull() & ~F.col("alert_type").isin(ALERT_TYPES))
-                .alias("violations")
-            ).select(F.lit("alert_type_accepted").alias("check_name"), "violations")
-        )
-        .unionByName(
-            quality.rsi_out_of_range(indicators)
-            .agg(F.count(F.lit(1)).alias("violations"))
-            .select(F.lit("rsi_14_in_range").alias("check_name"), "violations")
-        )
-    )
-    report = publish(checks.coalesce(1), f"{mart_root}/check_report")
+    prices = replace_mart(ind.price_mart(metrics), mart_root, "fact_prices")
+    indicators = replace_mart(ind.indicator_mart(metrics), mart_root, "fact_indicators")
+    alerts = replace_mart(alert_ops.alerts(metrics), mart_root, "fact_alerts")
+    report = replace_mart(quality.mart_counts(metrics), mart_root, "check_report")
     return {"prices": prices, "indicators": indicators, "alerts": alerts, "checks": report}
 
 
-def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, base_dir: str, marts: str | None = None) -> DataFrame:
     """Rebuild all marts from the stored bars, run the checks; return the alert mart."""
     configure(spark)
     stored = read_table(spark, base_dir, "stored_bars")
-    return refresh_from_bars(stored, run_dir(spark, "marts"))["alerts"]
+    return refresh_from_bars(stored, marts or mart_dir(spark, base_dir))["alerts"]
 
 
 # -- checks --------------------------------------------------------------------------
 
 def check_mart_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """The six not-null assertions on the price and indicator marts."""
-    metrics = _metrics(spark, base_dir)
-    return quality.mart_not_null(ind.price_mart(metrics), ind.indicator_mart(metrics))
+    return quality.mart_not_null(_metrics(spark, base_dir))
 
 
 def check_rsi_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,14 +266,9 @@ def arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts of every data check, one row per check."""
-    stored = read_table(spark, base_dir, "stored_bars")
     metrics = _metrics(spark, base_dir)
     return quality.quality_report(
-        stored,
-        read_table(spark, base_dir, "ticker_dim"),
-        ind.price_mart(metrics),
-        ind.indicator_mart(metrics),
-        alert_ops.alerts(metrics),
+        read_table(spark, base_dir, "stored_bars"), read_table(spark, base_dir, "ticker_dim"), metrics
     )
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlewick.sources.tables import committed, subfolders
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
@@ -11,6 +15,27 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_mart(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Make ``df`` the mart ``name`` below ``root``, in place of the one before, and return it.
+
+    Each build is a folder of its own, named by its time in UTC, and the newest
+    finished one is the mart. Whoever still reads an earlier build is not
+    disturbed, and a build that fails leaves the last mart in force.
+    """
+    built = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return publish(df, f"{root.rstrip('/')}/{name}/{built}")
+
+
+def current_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The mart ``name`` below ``root`` as its newest finished build left it."""
+    folder = f"{root.rstrip('/')}/{name}"
+    for build in reversed(subfolders(spark, folder)):
+        mart = committed(spark, f"{folder}/{build}")
+        if mart is not None:
+            return mart
+    raise FileNotFoundError(f"no finished build of the mart in {folder}")
+
+
 def publish_model(df: DataFrame, name: str, kind: str, root: str | None = None) -> DataFrame:
     """Publish a model as a session view (``kind='view'``) or as a table
     replaced in full under ``root`` (``kind='table'``)."""

@@ -9,6 +9,7 @@ executors and survives the loss of any of them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,13 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def mart_dir(spark: SparkSession, base_dir: str) -> str:
+    """The lasting folder of the marts built from the tables in ``base_dir``."""
+    base_dir = base_dir.rstrip("/")
+    digest = hashlib.sha256(base_dir.encode()).hexdigest()[:8]
+    return f"{shared_dir(spark)}/candlewick/marts/{base_dir.rsplit('/', 1)[-1]}-{digest}"
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/candlewick/{purpose}-{uuid.uuid4().hex[:12]}"

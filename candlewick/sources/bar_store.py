@@ -8,6 +8,10 @@ months its rows fall in: it stages the merged contents of those months
 first and then swaps them in with dynamic partition overwrite, so a failed
 write can simply be repeated. Within each month, files are sorted by key so
 Parquet statistics let readers skip row groups.
+
+A table may start from rows that lie elsewhere (``base``). Nothing is copied at
+the start: a month is read from the base until a load first changes it, and only
+then written below the table's own path.
 """
 
 from __future__ import annotations
@@ -15,13 +19,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.schemas import BAR_KEY, BAR_TABLE
-from candlewick.sources.tables import committed
+from candlewick.sources.tables import committed, subfolders
 
 MONTH = "month"
 
@@ -41,10 +44,15 @@ def months_overlapping(start: datetime, end: datetime) -> tuple[str, str]:
     return month_of(start), month_of(last)
 
 
-def previous_month(label: str) -> str:
+def month_start(label: str, months_later: int = 0) -> datetime:
+    """First instant of a labelled month, or of one some months later."""
     year, month = (int(x) for x in label.split("_"))
-    year, month = (year - 1, 12) if month == 1 else (year, month - 1)
-    return f"{year:04d}_{month:02d}"
+    count = year * 12 + month - 1 + months_later
+    return datetime(count // 12, count % 12 + 1, 1, tzinfo=timezone.utc)
+
+
+def previous_month(label: str) -> str:
+    return month_of(month_start(label, -1))
 
 
 class LatestTimes:
@@ -78,13 +86,17 @@ class LatestTimes:
         return self.read()
 
     def advance(self, written: DataFrame) -> None:
-        """Fold the newest times of ``written`` into the table."""
+        """Fold the newest times of ``written`` into the table.
+
+        A missing table stays missing, since ``written`` alone does not know every
+        entity; the next reader rebuilds it from all bars.
+        """
         current = self.read()
-        fresh = self._latest(written)
-        if current is not None:
-            fresh = current.unionByName(fresh).groupBy(self.entity).agg(
-                F.max("watermark").alias("watermark")
-            )
+        if current is None:
+            return
+        fresh = current.unionByName(self._latest(written)).groupBy(self.entity).agg(
+            F.max("watermark").alias("watermark")
+        )
         # Checkpointed first, so the overwrite never reads the files it replaces.
         fresh.repartition(1).checkpoint(eager=True).write.mode("overwrite").parquet(self.path)
 
@@ -100,6 +112,7 @@ class MonthTable:
         key: Sequence[str] = tuple(BAR_KEY),
         time_col: str = "fetched_at",
         track_latest: bool = True,
+        base: DataFrame | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -107,6 +120,7 @@ class MonthTable:
         self.columns = [f.name for f in schema.fields]
         self.key = list(key)
         self.time_col = time_col
+        self.base = base
         self.latest_times = (
             LatestTimes(spark, f"{self.path}_watermarks", self.key[0], time_col)
             if track_latest else None
@@ -121,39 +135,59 @@ class MonthTable:
 
     def read_months(self, months: Sequence[str]) -> DataFrame:
         """Rows of the given months only (partition pruning)."""
-        return self.read().where(F.col(MONTH).isin(list(months)))
+        rows = self.read().where(F.col(MONTH).isin(list(months)))
+        return self._within(rows, month_start(min(months)), month_start(max(months), 1)) if months else rows
 
     def read_since(self, first_month: str) -> DataFrame:
         """Rows of ``first_month`` and later months."""
-        return self.read().where(F.col(MONTH) >= first_month)
+        return self._within(self.read().where(F.col(MONTH) >= first_month), start=month_start(first_month))
 
     def read_before(self, month: str) -> DataFrame:
-        return self.read().where(F.col(MONTH) < month)
+        return self._within(self.read().where(F.col(MONTH) < month), end=month_start(month))
+
+    def _within(self, rows: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """Rows with ``start <= time < end``; this filter also reaches the files of a base without months."""
+        if start is not None:
+            rows = rows.where(F.col(self.time_col) >= F.lit(start).cast("timestamp"))
+        if end is not None:
+            rows = rows.where(F.col(self.time_col) < F.lit(end).cast("timestamp"))
+        return rows
 
     def _reader(self, path: str) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField(MONTH, T.StringType())])
         return self.spark.read.schema(full).parquet(path)
 
+    def written_months(self) -> list[str]:
+        """Months that lie below the table's own path."""
+        prefix = f"{MONTH}="
+        return [f.removeprefix(prefix) for f in subfolders(self.spark, self.path) if f.startswith(prefix)]
+
     def exists(self) -> bool:
-        try:
-            self._reader(self.path).columns
-            return True
-        except AnalysisException:
-            return False
+        return self.base is not None or bool(self.written_months())
 
     def read(self) -> DataFrame:
-        """All rows, with the ``month`` partition column."""
-        return self._reader(self.path).select(*self.columns, MONTH)
+        """All rows, with the ``month`` column."""
+        if self.base is None:
+            return self._reader(self.path).select(*self.columns, MONTH)
+        written = self.written_months()
+        untouched = self.base.select(*self.columns, month_label(F.col(self.time_col)).alias(MONTH))
+        if not written:
+            return untouched
+        own = self._reader(self.path).select(*self.columns, MONTH)
+        return own.unionByName(untouched.where(~F.coalesce(MONTH, F.lit("")).isin(written)))
+
+    def _take_over(self, months: Sequence[str]) -> None:
+        """Write those of ``months`` that still lie in the base, so that they can be changed."""
+        if self.base is None:
+            return
+        missing = sorted(set(months) - set(self.written_months()))
+        if missing:
+            self._overwrite_months(self._layout(self.read_months(missing)), self.path)
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """Rows with ``start <= time < end``, reading only overlapping months."""
         first, last = months_overlapping(start, end)
-        ts = F.col(self.time_col)
-        return (
-            self.read()
-            .where(F.col(MONTH).between(first, last))
-            .where((ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp")))
-        )
+        return self._within(self.read().where(F.col(MONTH).between(first, last)), start, end)
 
     def _layout(self, df: DataFrame) -> DataFrame:
         with_month = df.select(*self.columns).withColumn(MONTH, month_label(F.col(self.time_col)))
@@ -186,6 +220,7 @@ class MonthTable:
         months = self._months_of(rows)
         if not months:
             return []
+        self._take_over(months)
         incoming = rows.select(*self.columns)
         if self.exists():
             held = self.read_months(months).select(*self.key)
@@ -216,9 +251,10 @@ class MonthTable:
         months = self._months_of(updates)
         if not months:
             return []
+        self._take_over(months)
         incoming = updates.select(*self.columns)
         if self.exists():
-            current = self.read().where(F.col(MONTH).isin(months)).select(*self.columns)
+            current = self.read_months(months).select(*self.columns)
             kept = current.join(incoming.select(*self.key), self.key, "left_anti")
             merged = kept.unionByName(incoming)
         else:

@@ -13,6 +13,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the folders in ``path``; none where ``path`` is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    return sorted(entry.getPath().getName() for entry in files.listStatus(folder) if entry.isDirectory())
+
+
 def committed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The table at ``path``, or None where no finished write has left one.
 

@@ -83,17 +83,16 @@ def start_load_stream(
     dim: DataFrame,
     targets: StreamTargets,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 200,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the strict load stream over landed files matching ``source``.
 
     ``source`` is a folder or a glob of landed Parquet files with the vendor
-    row schema; files are taken oldest first.
+    row schema; files are taken oldest first, at most ``max_files_per_trigger``
+    in one micro-batch, so that a backlog is worked off in bounded steps.
     """
-    reader = spark.readStream.schema(VENDOR_BARS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(VENDOR_BARS).option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     writer = stream.writeStream.foreachBatch(
         lambda batch, epoch_id: process_batch(batch, epoch_id, dim, targets)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from builders import d, dim, sends, stored
+from builders import START, d, dim, sends, series_bars, stored
 from candlewick.operators import quality
+from candlewick.operators.indicators import bar_metrics, stage_prices
+from pyspark.sql import functions as F
 
 UTC = timezone.utc
 T0 = datetime(2025, 3, 3, 14, 30, tzinfo=UTC)
@@ -39,12 +41,42 @@ def test_alert_types_rsi_range_and_not_null(spark):
         "ticker_id long, fetched_at timestamp, rsi_14 decimal(6,2)",
     )
     assert {r.ticker_id for r in quality.rsi_out_of_range(rsi).collect()} == {1, 2}
-    counts = {(r.mart, r.column_name): r.violations for r in quality.mart_not_null(
-        spark.createDataFrame([(None, T0, d(1))], "ticker_id long, fetched_at timestamp, adj_close decimal(12,4)"),
-        rsi,
-    ).collect()}
-    assert counts[("price", "ticker_id")] == 1 and counts[("indicator", "rsi_14")] == 1
-    assert sum(counts.values()) == 2
+
+
+def _faulty_metrics(spark):
+    """Metrics of 30 bars, with faults planted in five of them for this test."""
+    metrics = bar_metrics(stage_prices(series_bars(spark, [100 + i % 7 for i in range(30)])))
+    at = {name: F.col("fetched_at") == F.lit(START + timedelta(hours=hour)) for name, hour in
+          (("ticker_id", 3), ("adj_close", 4), ("rsi_14", 5))}
+    for name, planted in at.items():
+        metrics = metrics.withColumn(name, F.when(~planted, F.col(name)))
+    out_of_range = F.col("volume") < 0
+    for hour in (6, 7):
+        out_of_range = out_of_range | (F.col("fetched_at") == F.lit(START + timedelta(hours=hour)))
+    return metrics.withColumn("rsi_14", F.when(out_of_range, F.lit(d("100.01"))).otherwise(F.col("rsi_14")))
+
+
+def test_not_null_counts_name_the_faulty_columns(spark):
+    counts = {(r.mart, r.column_name): r.violations for r in quality.mart_not_null(_faulty_metrics(spark)).collect()}
+    assert counts == {
+        ("price", "ticker_id"): 1, ("price", "fetched_at"): 0, ("price", "adj_close"): 1,
+        ("indicator", "ticker_id"): 1, ("indicator", "fetched_at"): 0, ("indicator", "rsi_14"): 1,
+    }
+
+
+def test_quality_report_counts_planted_faults_in_one_pass(spark):
+    bars = stored(spark, [_bar(1, 1, T0), _bar(2, 1, T0), _bar(3, 9, T0), _bar(4, 9, T0 + timedelta(hours=1))])
+    tickers = dim(spark, [(1, "AAA", True), (2, "AAA", False), (3, "BBB", False)])
+    report = quality.quality_report(bars, tickers, _faulty_metrics(spark))
+    assert {r.check_name: r.violations for r in report.collect()} == {
+        "price_ticker_id_not_null": 1, "price_fetched_at_not_null": 0, "price_adj_close_not_null": 1,
+        "indicator_ticker_id_not_null": 1, "indicator_fetched_at_not_null": 0, "indicator_rsi_14_not_null": 1,
+        "alert_type_accepted": 0, "rsi_14_in_range": 2,
+        "bar_key_unique": 1, "symbol_unique": 1, "bar_ticker_known": 2,
+    }
+    once = bar_metrics(stage_prices(bars))._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+    whole = quality.quality_report(bars, tickers, bar_metrics(stage_prices(bars)))
+    assert 0 < whole._jdf.queryExecution().optimizedPlan().toString().count("Window [") <= once
 
 
 def test_stale_tickers_and_arrival_lag(spark):
