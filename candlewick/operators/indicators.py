@@ -105,7 +105,8 @@ _SERIES = f"PARTITION BY ticker_id, {CHUNK} ORDER BY {POSITION}"
 _RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-def _over(frame: str = "") -> str:
+def over_series(frame: str = "") -> str:
+    """SQL window over a ticker's bars in time order, within their chunk."""
     return f"OVER ({_SERIES} {frame})".replace(" )", ")")
 
 
@@ -121,7 +122,7 @@ def _trailing_sum(running: str, n: int) -> str:
     values for every row. Own rows of a chunk always have their full frame
     inside the chunk, or start their series there.
     """
-    return f"{running} - coalesce(lag({running}, {n}) {_over()}, 0)"
+    return f"{running} - coalesce(lag({running}, {n}) {over_series()}, 0)"
 
 
 def _frame_rows(n: int) -> str:
@@ -145,14 +146,30 @@ def bar_metrics(
     differences of running sums and every rounding is an exact integer
     ratio. Only the MACD signal, a mean of fractions, uses wide decimals.
     """
+    return series_metrics(staged, periods, chunk_rows, bucket).where(F.col(OWN)).drop(POSITION, CHUNK, OWN)
+
+
+def series_metrics(
+    staged: DataFrame,
+    periods: Periods = DEFAULT_PERIODS,
+    chunk_rows: int = CHUNK_ROWS,
+    bucket: str = "month",
+    earlier: int = 0,
+) -> DataFrame:
+    """The rows of :func:`bar_metrics` still in their overlapping chunks.
+
+    For windows (``over_series``) that read the metrics of up to ``earlier``
+    bars before each bar: they run on the same chunks without another shuffle.
+    Keep only rows whose ``OWN`` column is true afterwards.
+    """
     q = periods
     fast, slow, bands = q.ema_fast, q.ema_slow, q.bands
     spans = sorted({q.sma_short, q.sma_long, fast, slow, bands})
-    chunked = positioned_chunks(staged, q.lookback(), chunk_rows, bucket)
+    chunked = positioned_chunks(staged, q.lookback() + earlier, chunk_rows, bucket)
 
     # Layer 1: previous price and the running sum of prices (in units).
     step = chunked.selectExpr("*", "CAST(adj_close * 10000 AS BIGINT) AS _p").selectExpr(
-        "*", f"lag(adj_close) {_over()} AS _prev", f"sum(_p) {_over(_RUNNING)} AS _cum_p"
+        "*", f"lag(adj_close) {over_series()} AS _prev", f"sum(_p) {over_series(_RUNNING)} AS _cum_p"
     )
     step = step.selectExpr(
         "*",
@@ -173,12 +190,12 @@ def bar_metrics(
         "*",
         *[f"{_trailing_sum('_cum_p', n)} AS _s{n}" for n in spans],
         *[f"{_frame_rows(n)} AS _n{n}" for n in spans],
-        f"sum(_gain) {_over(_RUNNING)} AS _cum_gain",
-        f"sum(_loss) {_over(_RUNNING)} AS _cum_loss",
-        f"stddev_samp(adj_close) {_over(_last(bands))} AS _band_sd",
-        f"avg(volume) {_over(_last(q.zscore))} AS _vol_mean",
-        f"stddev_samp(volume) {_over(_last(q.zscore))} AS _vol_sd",
-        f"stddev_samp(daily_return) {_over(_last(q.volatility))} AS _ret_sd",
+        f"sum(_gain) {over_series(_RUNNING)} AS _cum_gain",
+        f"sum(_loss) {over_series(_RUNNING)} AS _cum_loss",
+        f"stddev_samp(adj_close) {over_series(_last(bands))} AS _band_sd",
+        f"avg(volume) {over_series(_last(q.zscore))} AS _vol_mean",
+        f"stddev_samp(volume) {over_series(_last(q.zscore))} AS _vol_sd",
+        f"stddev_samp(daily_return) {over_series(_last(q.volatility))} AS _ret_sd",
     ).selectExpr(
         "*",
         f"_s{fast} * _n{slow} - _s{slow} * _n{fast} AS _u_num",
@@ -202,7 +219,7 @@ def bar_metrics(
         "*",
         f"{_trailing_sum('_cum_gain', q.rsi)} AS _g",
         f"{_trailing_sum('_cum_loss', q.rsi)} AS _l",
-        f"sum(_macd) {_over(_RUNNING)} AS _cum_macd",
+        f"sum(_macd) {over_series(_RUNNING)} AS _cum_macd",
     ).selectExpr("*", "_g * 10000 AS _rsi_num", "_g + _l AS _rsi_den")
     band_mid = f"(_s{bands} / (_n{bands} * 10000D))"
     width = f"({float(q.band_width)}D * _band_sd)"
@@ -225,10 +242,10 @@ def bar_metrics(
         "*",
         f"CAST({snapped_round(signal_mean, 4)} AS DECIMAL(14,4)) AS macd_signal",
     ).selectExpr("*", "CAST(macd_value - macd_signal AS DECIMAL(14,4)) AS macd_histogram")
-    step = step.selectExpr("*", f"lag(macd_histogram) {_over()} AS prev_histogram")
+    step = step.selectExpr("*", f"lag(macd_histogram) {over_series()} AS prev_histogram")
     inputs = set(staged.columns)
-    helpers = [c for c in step.columns if c.startswith("_") and c not in inputs]
-    return step.where(F.col(OWN)).drop(*helpers)
+    inputs |= {POSITION, CHUNK, OWN}
+    return step.drop(*[c for c in step.columns if c.startswith("_") and c not in inputs])
 
 
 def price_mart(metrics: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ it is broadcast explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.market_time import in_regular_hours, local_date
@@ -72,3 +72,28 @@ def missing_session_bars(stored: DataFrame, calendar: DataFrame) -> DataFrame:
         F.col("slot").between(F.col("first_at"), F.col("last_at"))
     ).select("ticker_id", F.col("slot").alias("fetched_at"))
     return expected.join(stored.select("ticker_id", "fetched_at"), ["ticker_id", "fetched_at"], "left_anti")
+
+
+def session_gaps(missing: DataFrame, restored: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Runs of missing bars that follow each other in the calendar, per ticker.
+
+    Nights and holidays do not end a run. Both windows are bounded by the calendar:
+    one numbers its bar starts, the other a ticker's missing ones.
+    """
+    slots = expected_bar_starts(calendar).select(
+        F.col("slot").alias("fetched_at"), F.row_number().over(Window.orderBy("slot")).alias("_slot")
+    )
+    per_ticker = Window.partitionBy("ticker_id").orderBy("_slot")
+    return (
+        missing.join(restored.select("ticker_id", "fetched_at", F.lit(1).alias("_restored")), ["ticker_id", "fetched_at"], "left")
+        .join(slots, "fetched_at")
+        .withColumn("_run", F.col("_slot") - F.row_number().over(per_ticker))
+        .groupBy("ticker_id", "_run")
+        .agg(
+            F.min("fetched_at").alias("gap_start"),
+            F.max("fetched_at").alias("gap_end"),
+            F.count(F.lit(1)).alias("missing_bars"),
+            F.count("_restored").alias("restored_bars"),
+        )
+        .drop("_run")
+    )
