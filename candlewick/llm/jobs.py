@@ -112,8 +112,12 @@ def harm_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is toxic, with the probability of every category in the chain."""
+    """Whether each document is toxic, with the probability of every category in the chain.
+
+    A document is toxic if that is more likely than not. Without labels for any
+    document every probability is one half, and none is found toxic.
+    """
     docs = _table(spark, folder, "documents")
     chain = toxicity.fit_toxicity(docs, harm_labels(spark, folder), HARM_CATEGORIES)
     scored = toxicity.score_toxicity(docs, chain, ["doc_id"])
-    return scored.select("doc_id", (F.col("toxic_score") >= 0.5).alias("toxic"), "toxic_score", "junk_score")
+    return scored.select("doc_id", (F.col("toxic_score") > 0.5).alias("toxic"), "toxic_score", "junk_score")

@@ -16,10 +16,10 @@ from candlewick.session import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier chain does not find toxic."""
+    """Documents that the classifier chain does not find toxic: all of them if no label teaches it."""
     chain = toxicity.fit_toxicity(docs, jobs.harm_labels(spark, sf_dir), jobs.HARM_CATEGORIES)
     scored = toxicity.score_toxicity(docs, chain, docs.columns)
-    return scored.where("toxic_score < 0.5").select(docs.columns)
+    return scored.where("toxic_score <= 0.5").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
