@@ -28,9 +28,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near copies: the one with the smallest id.
+
+    Documents are told apart by id and content, so missing and repeated ids lose
+    none and spare none. A document without an id gives way to one that has it.
+    """
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    keyed = docs.withColumn("row_key", key)
+    groups = simhash.near_duplicates(keyed, shingle_words=3, max_distance=2, id_column="row_key")
+    kept = keyed.join(groups.where("row_key = component_id").select("row_key"), "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
