@@ -179,6 +179,69 @@ def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
     assert licences.scan_licences(files.limit(0)).count() == 0
 
 
+GNU_HEADER = """\
+    {name} - sorts marbles by colour
+    Copyright (C) 2021  A. Maker
+
+    This program is free software{stop} you can redistribute it and/or modify
+    it under the terms of the GNU {licence} as published by
+    the Free Software Foundation{comma} either version {version} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU {licence} for more details.
+
+    You should have received a copy of the GNU {licence}
+    along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+MPL_HEADER = """\
+/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+
+
+def test_standard_headers_are_read_as_a_whole(spark):
+    def gnu(licence, version):
+        stop, comma = (";", ";") if version.startswith("2") else (":", ",")
+        return GNU_HEADER.format(name="marbles", licence=licence, version=version, stop=stop, comma=comma)
+
+    def hashed(text):
+        return "#!/bin/sh\n" + "".join(f"# {line}".rstrip() + "\n" for line in text.splitlines()) + "sort marbles\n"
+
+    texts = {
+        "GPL-3.0": gnu("General Public License", "3"),
+        "GPL-2.0": gnu("General Public License", "2"),
+        "LGPL-2.1": gnu("Lesser General Public License", "2.1"),
+        "LGPL-3.0": gnu("Lesser General Public License", "3"),
+        "AGPL-3.0": gnu("Affero General Public License", "3"),
+    }
+    rows = [(f"{k}.sh", hashed(t)) for k, t in texts.items()] + [(f"{k}.c", f"/*\n{t}*/\nint main;\n") for k, t in texts.items()]
+    manual = "".join(f" * Drawer {n} takes marbles whose shade lies near number {n * 7}.\n" for n in range(80))
+    rows += [("MPL-2.0.c", MPL_HEADER + "int main;\n"), ("MPL-2.0.h", f"/*\n{manual} */\n\n{MPL_HEADER}\nint main;\n")]
+    rows += [("GPL-3.0.h", f"/*\n{manual} *\n{texts['GPL-3.0']}*/\nint main;\n")]
+    files = spark.createDataFrame(rows, "path string, text string")
+    found = {r.path: r.licence for r in licences.scan_licences(files).collect()}
+    assert found == {path: path.rsplit(".", 1)[0] for path, _ in rows}
+
+
+def test_full_licence_texts_cover_the_files_below_them(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    texts = {p.stem: p.read_text("utf-8") for p in folder.iterdir()}
+    texts["BSD-3-Clause"] = texts["BSD-3-Clause"].replace("the copyright holder", "the University").replace("COPYRIGHT HOLDERS", "REGENTS")
+    rows = [("LICENSE", "Released under the MIT License.")]
+    for licence, text in texts.items():
+        unwrapped = text.replace("\n\n", "\0").replace("\n", " ").replace("\0", "\n\n")
+        rows += [(f"{licence}/a/COPYING", text), (f"{licence}/b/LICENSE.txt", f"Copyright 2021 A. Maker\r\n\r\n{unwrapped}")]
+        rows += [(f"{licence}/a/src/main.py", "print(1)"), (f"{licence}/b/main.py", None)]
+    files = spark.createDataFrame(rows, "path string, text string")
+    found = {r.path: r.licence for r in licences.scan_licences(files).collect()}
+    assert len(texts) == len(licences.FULL_TEXTS)
+    assert found == {path: path.split("/")[0] if "/" in path else "MIT" for path, _ in rows}
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     import xxhash
 
