@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, exact_dedup, language, mixing, quality, search, sharding, simhash, toxicity
+from candlewick.llm import bpe, exact_dedup, language, line_dedup, mixing, phrases, quality, ranking, search, sharding, simhash, toxicity
 from candlewick.llm.samples import id_fold
 
 
@@ -121,3 +121,19 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     chain = toxicity.fit_toxicity(docs, harm_labels(spark, folder), HARM_CATEGORIES)
     scored = toxicity.score_toxicity(docs, chain, ["doc_id"])
     return scored.select("doc_id", (F.col("toxic_score") > 0.5).alias("toxic"), "toxic_score", "junk_score")
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that stick together most in each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item by the terms that they share."""
+    return ranking.rank_documents(_table(spark, folder, "benchmark"), _table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to documents before it, and a digest of what stays."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
