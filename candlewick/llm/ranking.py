@@ -27,7 +27,6 @@ from candlewick.llm.batches import byte_table, slices, split_words
 _TABLE = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 _BYTES_AT_ONCE = 6 << 20
 _BLOCK_DOCS = 64
-_PAIRS_AT_ONCE = 1 << 22
 
 
 def term_counts(docs: DataFrame, terms: list[bytes], id_column: str, text_column: str) -> DataFrame:
@@ -59,9 +58,9 @@ class BlockedIndex:
 
     def __init__(self, ids: np.ndarray, ends: np.ndarray, terms: np.ndarray, impacts: np.ndarray, width: int) -> None:
         """Document ``d`` holds ``terms[ends[d]:ends[d + 1]]`` with these impacts."""
-        self.ids, self.ends, self.terms, self.impacts, self.width = ids, ends, terms, impacts, width
-        sizes = np.diff(ends)
-        doc = np.repeat(np.arange(len(ids)), sizes)
+        doc = np.repeat(np.arange(len(ids)), np.diff(ends))
+        self.ids, self.impacts = ids, np.zeros((len(ids), width), np.int32)
+        self.impacts[doc, terms] = impacts
         # Documents with similar terms get similar projections, whose signs number their cluster.
         directions = np.random.default_rng(0).standard_normal((width, 12))
         rarity = np.log1p(len(ids) / (1 + np.bincount(terms, minlength=width)))
@@ -77,18 +76,12 @@ class BlockedIndex:
         self.starts = np.flatnonzero(place % _BLOCK_DOCS == 0)
         self.sizes = np.diff(np.append(self.starts, len(listed)))
         self.lists = np.searchsorted(listed[self.starts], np.arange(width + 1))
-        block = np.repeat(np.arange(len(self.starts)), self.sizes)
         self.summary = np.zeros((len(self.starts), width), np.int32)
-        held = sizes[self.posting]
-        cuts = np.searchsorted(np.cumsum(held), np.arange(0, held.sum() + _PAIRS_AT_ONCE, _PAIRS_AT_ONCE), side="right")
-        for a, b in zip(cuts, cuts[1:]):
-            at = _spans(ends[self.posting[a:b]], held[a:b])
-            np.maximum.at(self.summary.reshape(-1), np.repeat(block[a:b], held[a:b]) * width + terms[at], impacts[at])
+        for summary, start, size in zip(self.summary, self.starts, self.sizes):
+            self.impacts[self.posting[start : start + size]].max(axis=0, out=summary)
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best documents above 0, best first, smaller ids first among equals."""
-        dense = np.zeros(self.width, np.int64)
-        dense[terms] = weights
         blocks = _spans(self.lists[terms], self.lists[terms + 1] - self.lists[terms])
         bounds = self.summary[np.ix_(blocks, terms)].astype(np.int64) @ weights
         order = np.argsort(-bounds, kind="stable")
@@ -97,16 +90,13 @@ class BlockedIndex:
         ids, scores, at, step = np.empty(0, np.int64), np.empty(0, np.int64), 0, 4
         while at < len(blocks) and bounds[at] >= max(1, scores[-1] if len(scores) == k else 1):
             chosen = blocks[at : at + step]
-            docs = np.unique(self.posting[_spans(self.starts[chosen], self.sizes[chosen])])
-            docs = docs[~seen[docs]]
-            seen[docs] = True
-            sizes = self.ends[docs + 1] - self.ends[docs]
-            spots = _spans(self.ends[docs], sizes)
-            if len(docs):
-                found = np.add.reduceat(dense[self.terms[spots]] * self.impacts[spots], np.cumsum(sizes) - sizes)
-                ids, scores = np.append(ids, self.ids[docs]), np.append(scores, found)
-                top = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[top], scores[top]
+            before = seen.copy()
+            seen[self.posting[_spans(self.starts[chosen], self.sizes[chosen])]] = True
+            docs = np.flatnonzero(seen & ~before)
+            ids = np.append(ids, self.ids[docs])
+            scores = np.append(scores, self.impacts[np.ix_(docs, terms)].astype(np.int64) @ weights)
+            top = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[top], scores[top]
             at, step = at + step, step * 2
         return ids[scores > 0], scores[scores > 0]
 
@@ -170,7 +160,7 @@ def rank_documents(
     item_column: str = "item_id",
     id_column: str = "doc_id",
     text_column: str = "text",
-    shard_docs: int = 8192,
+    shard_docs: int = 4096,
     group_items: int = 256,
     block_items: int = 10_000,
 ) -> DataFrame:
