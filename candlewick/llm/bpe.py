@@ -5,15 +5,17 @@ pattern splits them, go to an in-process DuckDB as rows of token and position. A
 recursive query joins neighbouring tokens to the merge table and contracts the
 leftmost pair of lowest rank in every piece, until no piece has a pair left.
 Decoding joins the distinct runs of tokens to their bytes and concatenates them in
-order. Each text then takes its pieces from those results.
+order. Each text then takes its pieces from those results, and a partition keeps
+those of its first texts for the later ones.
 
-The work per piece grows with the square of its length, so a run of many
-thousand letters without a break is slow, though right.
+A recursive step copies a whole piece, so that the work grows with the square of its
+length. The few pieces longer than a word are contracted one pair at a time in place.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -26,6 +28,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import slices
+
 #: The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -33,6 +37,8 @@ _BYTES_AT_ONCE = 6 << 20
 _TOKENS_AT_ONCE = 2 << 20
 _PIECES_AT_ONCE = 20_000
 _RUNS_AT_ONCE = 50_000
+_KEPT_BYTES = 24 << 20
+_LONG_PIECE = 256
 _NONE = (1 << 20) - 1
 
 # A token row holds its position, the token after it and that token's position.
@@ -113,14 +119,43 @@ def _merge(db: duckdb.DuckDBPyConnection, pieces: pa.Array, byte_tokens: np.ndar
     return db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
 
 
-def _slices(batches: Iterator[pa.RecordBatch], column: int, size: Callable[[pa.Array], pa.Array], most: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that one slice's values add up to about ``most``; one value is never cut."""
-    for batch in batches:
-        sizes = pc.fill_null(size(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        blocks = (np.cumsum(sizes) - sizes) // most
-        starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])) if len(blocks) else []
-        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-            yield batch.slice(start, end - start)
+def contract(token: list[int], merges: dict[int, int]) -> list[int]:
+    """Merge the leftmost pair of lowest rank until none is left; the work hardly grows faster than the piece."""
+    before, after = [*range(-1, len(token) - 1)], [*range(1, len(token)), -1]
+
+    def rank(at: int) -> int | None:
+        return merges.get(token[at] << 20 | token[after[at]]) if after[at] >= 0 else None
+
+    pairs = [(merged, at) for at in range(len(token)) if (merged := rank(at)) is not None]
+    heapq.heapify(pairs)
+    while pairs:
+        merged, at = heapq.heappop(pairs)
+        if token[at] < 0 or rank(at) != merged:
+            continue
+        gone = after[at]
+        token[at], token[gone], after[at] = merged, -1, after[gone]
+        if after[at] >= 0:
+            before[after[at]] = at
+        for changed in (before[at], at):
+            if changed >= 0 and (found := rank(changed)) is not None:
+                heapq.heappush(pairs, (found, changed))
+    return [t for t in token if t >= 0]
+
+
+class _Kept:
+    """Results of earlier slices of a partition, up to a number of bytes."""
+
+    def __init__(self, kind: pa.DataType) -> None:
+        self.keys, self.values = pa.array([], pa.binary()), pa.array([], kind)
+
+    def look_up(self, wanted: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """A value for each of the distinct keys ``wanted``; only those not kept are computed."""
+        new = wanted.filter(pc.invert(pc.is_in(wanted, value_set=self.keys)))
+        keys = pa.concat_arrays([self.keys, new])
+        values = pa.concat_arrays([self.values, compute(new).cast(self.values.type)])
+        if keys.nbytes + values.nbytes <= _KEPT_BYTES:
+            self.keys, self.values = keys, values
+        return values.take(pc.index_in(wanted, value_set=keys))
 
 
 def _runs(values: np.ndarray, starts: np.ndarray, width: int) -> pa.DictionaryArray:
@@ -156,37 +191,49 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text_column
     ordinary text. Null and empty texts have no tokens.
     """
     kept = [c for c in keep if c != "token_ids"]
+    given = [*dict.fromkeys([text_column, *kept])]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         db, split, byte_tokens = _connect(), regex.compile(pattern), vocabulary.byte_tokens()
         db.register("merges_", pa.table({"pair": vocabulary.pairs, "merged": vocabulary.merged}))
         db.execute("CREATE TABLE merges AS SELECT * FROM merges_")
         known = pa.array(vocabulary.tokens, pa.binary())
+        kept_words, pairs = _Kept(pa.list_(pa.int32())), {}
 
         def merged(pieces: pa.Array) -> pa.ListArray:
             """Token lists of distinct pieces; a piece that is a token itself stays whole."""
             whole = pc.index_in(pieces, value_set=known)
-            rest = pieces.filter(whole.is_null())
+            long = pc.and_(whole.is_null(), pc.greater(pc.binary_length(pieces), _LONG_PIECE))
+            short = pc.and_not(whole.is_null(), long)
+            rest = pieces.filter(short)
             lists = [_merge(db, rest.slice(k, _PIECES_AT_ONCE), byte_tokens) for k in range(0, len(rest), _PIECES_AT_ONCE)]
+            if pc.any(long).as_py():
+                pairs.update(zip(vocabulary.pairs.tolist(), vocabulary.merged.tolist()) if not pairs else ())
+                contracted = [contract(byte_tokens[np.frombuffer(p, np.uint8)].tolist(), pairs) for p in pieces.filter(long).to_pylist()]
+                lists.append(pa.array(contracted, pa.list_(pa.int32())))
             single = vocabulary.ids[whole.drop_null().to_numpy()].astype(np.int32)
             lists.append(pa.ListArray.from_arrays(np.arange(len(single) + 1, dtype=np.int32), single))
-            order = np.argsort(np.concatenate([np.flatnonzero(whole.is_null()), np.flatnonzero(whole.is_valid())]))
-            return pa.concat_arrays(lists).take(pa.array(order))
+            places = [np.flatnonzero(mask.to_numpy(zero_copy_only=False)) for mask in (short, long, whole.is_valid())]
+            return pa.concat_arrays([part.cast(pa.list_(pa.int32())) for part in lists]).take(pa.array(np.argsort(np.concatenate(places))))
+
+        def encoded(words: pa.Array) -> pa.ListArray:
+            """Token lists of distinct words, each of which may hold several pieces."""
+            parts = [split.findall(w.decode()) for w in words.to_pylist()]
+            pieces = pa.array([p.encode() for part in parts for p in part], pa.binary()).dictionary_encode()
+            return _regroup(merged(pieces.dictionary).take(pieces.indices), np.append(0, np.cumsum([*map(len, parts)])).astype(np.int64))
 
-        for batch in _slices(batches, 0, pc.binary_length, _BYTES_AT_ONCE):
-            texts = pc.fill_null(batch.column(0), "").cast(pa.binary())
+        for batch in slices(batches, given.index(text_column), _BYTES_AT_ONCE):
+            texts = pc.fill_null(batch.column(given.index(text_column)), "").cast(pa.binary())
             ends = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)))
             data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
             starts = _word_starts(data, ends[:-1])
             words = _runs(data, starts, 1)
-            parts = [split.findall(w.decode()) for w in words.dictionary.to_pylist()]
-            pieces = pa.array([p.encode() for part in parts for p in part], pa.binary()).dictionary_encode()
-            by_word = _regroup(merged(pieces.dictionary).take(pieces.indices), np.append(0, np.cumsum([*map(len, parts)])).astype(np.int64))
+            by_word = kept_words.look_up(words.dictionary, encoded)
             ids = _regroup(by_word.take(words.indices), np.searchsorted(starts, ends))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids], [*kept, "token_ids"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(given.index(c)) for c in kept), ids], [*kept, "token_ids"])
 
-    selected = docs.select(F.col(text_column).alias("text_"), *kept)
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in selected.schema.fields[1:]]
+    selected = docs.select(given)
+    fields = [f"`{c}` {selected.schema[c].dataType.simpleString()}" for c in kept]
     return selected.mapInArrow(tokenize, ", ".join([*fields, "token_ids array<int>"]))
 
 
@@ -197,7 +244,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     column that is already named ``decoded`` is replaced.
     """
     given = [c for c in encoded.columns if c != "decoded"]
-    spaced = np.array([i for t, i in zip(vocabulary.tokens, vocabulary.ids) if t[:1] == b" "])
+    spaced = np.zeros(int(vocabulary.ids.max()) + 2, bool)
+    spaced[[i for t, i in zip(vocabulary.tokens, vocabulary.ids) if t[:1] == b" "]] = True
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         db = _connect()
@@ -213,15 +261,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             at = pc.index_in(pa.array(np.arange(len(runs))), value_set=found["run"].combine_chunks())
             return pc.fill_null(found["bytes"].combine_chunks().cast(pa.binary()).take(at), b"")
 
-        for batch in _slices(batches, given.index("token_ids"), pc.list_value_length, _TOKENS_AT_ONCE):
+        kept_runs = _Kept(pa.binary())
+
+        def spelled_all(runs: pa.Array) -> pa.Array:
+            blocks = [spelled(runs.slice(k, _RUNS_AT_ONCE)) for k in range(0, len(runs), _RUNS_AT_ONCE)]
+            return pa.concat_arrays([*blocks, pa.array([], pa.binary())])
+
+        for batch in slices(batches, given.index("token_ids"), _TOKENS_AT_ONCE, pc.list_value_length):
             lists = batch.column(given.index("token_ids"))
             ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
             token = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False).astype(np.int32)
-            starts = np.unique(np.append(np.flatnonzero(np.isin(token, spaced)), ends[:-1][ends[:-1] < len(token)])).astype(np.int64)
+            starts = np.unique(np.append(np.flatnonzero(spaced[np.clip(token, -1, len(spaced) - 1)]), ends[:-1][ends[:-1] < len(token)])).astype(np.int64)
             runs = _runs(token, starts, 4)
-            distinct = runs.dictionary
-            blocks = [spelled(distinct.slice(k, _RUNS_AT_ONCE)) for k in range(0, len(distinct), _RUNS_AT_ONCE)]
-            pieces = pa.concat_arrays([*blocks, pa.array([], pa.binary())]).take(runs.indices)
+            pieces = kept_runs.look_up(runs.dictionary, spelled_all).take(runs.indices)
             by_text = pa.ListArray.from_arrays(np.searchsorted(starts, ends).astype(np.int32), pieces)
             yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(by_text, b"")], [*given, "decoded"])
 

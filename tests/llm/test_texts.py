@@ -90,7 +90,7 @@ def test_tokens_equal_the_reference_encoder_and_decode_to_the_text(spark):
     exact = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(3)
     signs = "ab é   \n\t'sll12³.,<|endoftext|>漢字🙂ÀÿZ"
-    texts = [None, "", " ", "  a  b ", "a  b", "it's we'll", "x" * 700, *("".join(rng.choices(signs, k=60)) for _ in range(300))]
+    texts = [None, "", " ", "  a  b ", "a  b", "it's we'll", "x" * 700, "".join(rng.choices("aeiounth", k=100_000)), *("".join(rng.choices(signs, k=60)) for _ in range(300))]
     rows = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, token_ids string")
     vocabulary = bpe.Vocabulary.read(path)
     found = bpe.decode(bpe.encode(rows, vocabulary, ["doc_id", "token_ids"]), vocabulary).collect()
