@@ -155,13 +155,16 @@ def score_toxicity(docs: DataFrame, chain: Chain, keep: list[str], text_column:
     """
     names = [f"{c}_score" for c in chain.categories]
     kept = [c for c in keep if c not in names]
+    given = [*dict.fromkeys([text_column, *kept])]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances = [chain.probabilities(batch.column(0).slice(k, 1000).to_pylist()) for k in range(0, batch.num_rows, 1000)]
+            texts = batch.column(given.index(text_column))
+            chances = [chain.probabilities(texts.slice(k, 1000).to_pylist()) for k in range(0, batch.num_rows, 1000)]
             found = np.vstack([np.zeros((0, len(names))), *chances])
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *map(pa.array, found.T.copy())], [*kept, *names])
+            columns = [*(batch.column(given.index(c)) for c in kept), *map(pa.array, found.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, *names])
 
-    selected = docs.select(F.col(text_column).alias("text_"), *kept)
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in selected.schema.fields[1:]]
+    selected = docs.select(given)
+    fields = [f"`{c}` {selected.schema[c].dataType.simpleString()}" for c in kept]
     return selected.mapInArrow(score, ", ".join([*fields, *(f"`{n}` double" for n in names)]))
