@@ -45,6 +45,10 @@ def stream_digests(spark: SparkSession, landed: str, state: str, batch_bytes: in
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     # Space reserved ahead for each of many small stores is larger than the stores.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # One executor holds many stores; together they stay within this memory.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "256")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB", "2")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     schema = spark.read.parquet(landed).schema
     source = session.readStream.schema(schema).option("maxBytesPerTrigger", str(batch_bytes)).parquet(landed)
