@@ -33,11 +33,11 @@ from candlewick.llm.batches import slices
 #: The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_BYTES_AT_ONCE = 6 << 20
-_TOKENS_AT_ONCE = 2 << 20
-_PIECES_AT_ONCE = 20_000
+_BYTES_AT_ONCE = 4 << 20
+_TOKENS_AT_ONCE = 1 << 20
+_PIECES_AT_ONCE = 10_000
 _RUNS_AT_ONCE = 50_000
-_KEPT_BYTES = 24 << 20
+_KEPT_BYTES = 16 << 20
 _LONG_PIECE = 256
 _NONE = (1 << 20) - 1
 
@@ -103,7 +103,7 @@ class Vocabulary:
 
 
 def _connect() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+    return duckdb.connect(config={"threads": 1, "memory_limit": "128MB"})
 
 
 def _merge(db: duckdb.DuckDBPyConnection, pieces: pa.Array, byte_tokens: np.ndarray) -> pa.Array:

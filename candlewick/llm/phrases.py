@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from candlewick.llm.batches import byte_table, slices, split_words
 
 _TABLE = byte_table(b"\t", b".,;:!?\x0a\x0b\x0c\x0d")
-_BYTES_AT_ONCE = 6 << 20
+_BYTES_AT_ONCE = 2 << 20
 _SIEVE_BITS = 28
+_TRIES, _CROWD = 30, 200
 
 
 class PhraseTrie:
@@ -43,32 +44,41 @@ class PhraseTrie:
         """``keys`` are ``language TAB word SPACE word ...``; the beginnings of a phrase must be among them."""
         paths = [(key.rpartition(b"\t")[0], *key.rpartition(b"\t")[2].split(b" ")) for key in keys]
         self.langs = pa.array(sorted({path[0] for path in paths}), pa.binary())
-        self.words = pa.array(sorted({word for path in paths for word in path[1:]}), pa.binary())
+        # Words are numbered as they come, frequent ones first, so that most children lie close together.
+        self.words = pa.array(dict.fromkeys(word for path in paths for word in path[1:]), pa.binary())
         labels = [{v: k for k, v in enumerate(self.langs.to_pylist())}, {v: k + len(self.langs) for k, v in enumerate(self.words.to_pylist())}]
         children = defaultdict(set)
         for path in paths:
             for k in range(len(path)):
                 children[path[:k]].add(path[k])
         alphabet = len(self.langs) + len(self.words)
-        size = 2 * (len(paths) + len(self.langs)) + alphabet + 2
-        self.base, self.check = np.zeros(size, np.int64), np.full(size, -1, np.int64)
-        state, used, rng = {(): 0}, np.zeros(size, bool), np.random.default_rng(0)
-        used[0], self.check[0] = True, -2
+        # A place for a state's children is looked for among the gaps first, and behind the last child if many tries fail.
+        end, rng = 1, np.random.default_rng(0)
+        self.base, self.check = np.zeros(alphabet + 3, np.int64), np.full(alphabet + 3, -1, np.int64)
+        self.check[0] = -2
+        state = {(): 0}
         for path in sorted(children, key=lambda p: (len(p), -len(children[p]), p)):
-            names = sorted(children[path])
+            names = sorted(children[path], key=labels[bool(path)].get)
             label = np.array([labels[bool(path)][name] for name in names])
-            base = 1
-            while used[base + label].any():
-                base = int(rng.integers(1, size - alphabet))
-            used[base + label] = True
+            for base in (rng.integers(1 - label[0], max(2, end) - label[0], _TRIES) if len(names) < _CROWD else ()):
+                if (self.check[base + label] == -1).all():
+                    break
+            else:
+                base = end - label[0]
+            end = max(end, base + label[-1] + 1)
+            if end + alphabet > len(self.check):
+                more = end + alphabet
+                self.base = np.append(self.base, np.zeros(more, np.int64))
+                self.check = np.append(self.check, np.full(more, -1, np.int64))
             self.base[state[path]], self.check[base + label] = base, state[path]
-            state.update(((*path, name), base + int(c)) for name, c in zip(names, label))
+            state.update(((*path, name), int(base + c)) for name, c in zip(names, label))
+        self.base, self.check = (v[: end + alphabet].astype(np.int32) for v in (self.base, self.check))
         self.keys = pa.array(keys, pa.binary())
         self.states = np.array([state[path] for path in paths], np.int64)
 
     def step(self, state: np.ndarray, label: np.ndarray) -> np.ndarray:
         """The states that ``label`` leads to; -1 where there is none."""
-        to = np.where((state >= 0) & (label >= 0), self.base[state] + label, 0)
+        to = np.where((state >= 0) & (label >= 0), np.clip(self.base[state] + label, 0, len(self.check) - 1), 0)
         return np.where(self.check[to] == state, to, -1)
 
 
