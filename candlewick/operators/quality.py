@@ -87,6 +87,12 @@ def repeated_keys(stored: DataFrame, dim: DataFrame) -> DataFrame:
     return bars.unionByName(symbols)
 
 
+def bars_without_price(indicators: DataFrame, prices: DataFrame) -> DataFrame:
+    """Bar keys of the indicator mart that the price mart lacks; rows with a null in the key pass."""
+    keys = indicators.select("ticker_id", "fetched_at").dropna()
+    return keys.join(prices.select("ticker_id", "fetched_at"), ["ticker_id", "fetched_at"], "left_anti")
+
+
 def unknown_ticker_refs(tables: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
     """Per table, ticker ids absent from the dimension and how many rows use them.
 

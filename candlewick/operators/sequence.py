@@ -122,3 +122,26 @@ def running_max_before(
         .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(earlier_rows)))
         .drop(_BUCKET, "_carry")
     )
+
+
+def running(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, bucket: Column, out: str, fold: str
+) -> DataFrame:
+    """The ``sum``, ``min`` or ``max`` (``fold``) of ``value`` over the rows of a key up to and with each row.
+
+    Computed per (key, bucket) with a carry from earlier buckets, like
+    :func:`running_max_before`.
+    """
+    folds = {"sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + b), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+    gather, join = folds[fold]
+    key = list(key)
+    bucketed = df.withColumn(_BUCKET, bucket)
+    before = Window.partitionBy(*key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = bucketed.groupBy(*key, _BUCKET).agg(gather(value).alias("_all"))
+    carry = per_bucket.select(*key, _BUCKET, gather("_all").over(before).alias("_carry"))
+    inside = Window.partitionBy(*key, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        bucketed.join(carry, [*key, _BUCKET])
+        .withColumn(out, join(F.col("_carry"), gather(value).over(inside)))
+        .drop(_BUCKET, "_carry")
+    )

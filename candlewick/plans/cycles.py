@@ -6,6 +6,8 @@ second run over the same landed responses changes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from candlewick.operators.alerts import alerts
 from candlewick.operators.indicators import bar_metrics, stage_prices
 from candlewick.plans.loads import open_bar_table, run_load
 from candlewick.plans.marts import refresh_from_bars
-from candlewick.plans.storage import materialize, publish
+from candlewick.plans.storage import mart_table, materialize, publish
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY
 from candlewick.session import configure, mart_dir, run_dir
 from candlewick.sources.tables import read_table
@@ -120,3 +122,29 @@ def backfill_gaps(spark: SparkSession, base_dir: str, table: str | None = None)
     return sessions.session_gaps(missing, restored, calendar).join(active, "ticker_id").select(
         "ticker_id", "symbol", "gap_start", "gap_end", "missing_bars", "restored_bars"
     )
+
+
+def publish_marts(spark: SparkSession, base_dir: str, table: str | None = None, marts: str | None = None) -> DataFrame:
+    """Publish the marts, load what has landed, publish them again, and list what a plain read finds.
+
+    ``unmatched`` counts the rows of a mart whose bar the price mart lacks.
+    """
+    configure(spark)
+    root = marts or mart_dir(spark, base_dir)
+    store = open_bar_table(spark, base_dir, table)
+    refresh_from_bars(store.read().select(*BAR_COLUMNS), root)
+    run_load(_parsed(read_table(spark, base_dir, "vendor_bars")), read_table(spark, base_dir, "ticker_dim"), store, run_dir(spark, "publish"))
+    refresh_from_bars(store.read().select(*BAR_COLUMNS), root)
+
+    prices = spark.table(mart_table(root, "fact_prices")).select(*BAR_KEY, F.lit(True).alias("_priced"))
+    found = []
+    for name in ("fact_prices", "fact_indicators", "fact_alerts"):
+        rows = spark.table(mart_table(root, name)).select(*BAR_KEY).join(prices, BAR_KEY, "left")
+        found.append(
+            rows.agg(
+                F.count("*").alias("row_count"), F.countDistinct("ticker_id").alias("tickers"),
+                F.min("fetched_at").alias("first_bar_at"), F.max("fetched_at").alias("last_bar_at"),
+                F.count_if(F.col("_priced").isNull()).alias("unmatched"),
+            ).select(F.lit(name).alias("mart"), "*")
+        )
+    return reduce(DataFrame.unionByName, found)

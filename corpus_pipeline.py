@@ -48,9 +48,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
     vocabulary = jobs.multilingual_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary, ["doc_id", "source", "text"]), vocabulary)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "source", "token_ids", (F.col("decoded") == text).alias("intact"))
+    # A digest stands in for the text, which then crosses to Python once and never back.
+    given = docs.select("doc_id", "source", "text", F.sha2(text, 256).alias("digest"))
+    decoded = bpe.decode(bpe.encode(given, vocabulary, ["doc_id", "source", "digest"]), vocabulary)
+    return decoded.select("doc_id", "source", "token_ids", (F.sha2("decoded", 256) == F.col("digest")).alias("intact"))
 
 
 STAGES = [
