@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -12,11 +13,26 @@ import pyarrow.compute as pc
 SPACE, BREAK = 0x20, 0x0A
 
 
+def frugal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches; after each, the memory that it left free goes back to the system.
+
+    Spark keeps Python workers for later tasks. Without this, each of them holds on to
+    the most memory that any task ever took.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+        if trim is not None:
+            trim(0)
+
+
 def slices(
     batches: Iterator[pa.RecordBatch], column: int, most: int, size: Callable[[pa.Array], pa.Array] = pc.binary_length
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that one slice's values add up to about ``most``; one value is never cut."""
-    for batch in batches:
+    for batch in frugal(batches):
         sizes = pc.fill_null(size(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         blocks = (np.cumsum(sizes) - sizes) // most
         starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])) if len(blocks) else []

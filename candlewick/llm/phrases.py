@@ -29,7 +29,7 @@ from candlewick.llm.batches import byte_table, slices, split_words
 
 _TABLE = byte_table(b"\t", b".,;:!?\x0a\x0b\x0c\x0d")
 _BYTES_AT_ONCE = 2 << 20
-_SIEVE_BITS = 28
+_SIEVE_BITS = 27
 _TRIES, _CROWD = 30, 200
 
 

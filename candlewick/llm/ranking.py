@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.batches import byte_table, slices, split_words
+from candlewick.llm.batches import byte_table, frugal, slices, split_words
 
 #: Terms are runs of letters, digits and characters outside ASCII.
 _TABLE = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
@@ -135,7 +135,7 @@ def _ranked(docs: DataFrame, items: list[tuple[object, list[bytes]]], k: int, ki
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), q, np.int32)), pa.array(found), pa.array(scores)], ["item", "doc_id", "score"])
 
         waiting, count = [], 0
-        for batch in batches:
+        for batch in frugal(batches):
             for start in range(0, batch.num_rows, shard_docs):
                 waiting.append(batch.slice(start, shard_docs))
                 count += waiting[-1].num_rows

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import frugal
 from candlewick.llm.components import connected_components
 
 BITS = 64
@@ -117,7 +118,7 @@ def near_duplicates(
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in frugal(batches):
             values = pa.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), values], [id_column, "fingerprint"])
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import frugal
 from candlewick.llm.samples import labelled_sample
 
 _WORD = re.compile(r"\w+|[^\w\s]{2,}")
@@ -90,7 +91,7 @@ def telling_terms(sample: DataFrame, categories: list[str], count: int) -> list[
     """The terms whose presence deviates most from a category's overall share, ``count`` in all."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in frugal(batches):
             seen = [Counter() for _ in range(len(categories) + 1)]
             labels = zip(*(c.to_pylist() for c in batch.columns[1:]))
             for text, marks in zip(batch.column(0), labels):
@@ -133,7 +134,7 @@ def fit_toxicity(
     chosen = Chain(categories, {t: k for k, t in enumerate(telling_terms(sample, categories, term_count))}, [])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in frugal(batches):
             found = [[chosen.terms[t] for t in terms(text.as_py()) & chosen.terms.keys()] for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.list_(pa.int32()))], ["fold", *categories, "found"])
 
@@ -158,7 +159,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, keep: list[str], text_column:
     given = [*dict.fromkeys([text_column, *kept])]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in frugal(batches):
             texts = batch.column(given.index(text_column))
             chances = [chain.probabilities(texts.slice(k, 1000).to_pylist()) for k in range(0, batch.num_rows, 1000)]
             found = np.vstack([np.zeros((0, len(names))), *chances])
