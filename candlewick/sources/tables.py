@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick.schemas import TABLES
@@ -33,3 +34,11 @@ def committed(spark: SparkSession, path: str, schema: StructType | None = None)
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
+
+
+def logged(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
+    """What a stream's micro-batches (those before ``before``, if given) left below ``folder``, each in ``epoch=<id>``."""
+    if committed(spark, f"{folder}/epoch=0") is None:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, epoch long").parquet(folder)
+    return (rows if before is None else rows.where(F.col("epoch") < before)).drop("epoch")
