@@ -127,12 +127,17 @@ def running_max_before(
 def running(
     df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, bucket: Column, out: str, fold: str
 ) -> DataFrame:
-    """The ``sum``, ``min`` or ``max`` (``fold``) of ``value`` over the rows of a key up to and with each row.
+    """The ``sum``, ``product``, ``min`` or ``max`` (``fold``) of ``value`` over the rows of a key up to and with each row.
 
     Computed per (key, bucket) with a carry from earlier buckets, like
     :func:`running_max_before`.
     """
-    folds = {"sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + b), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+    folds = {
+        "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + b),
+        "product": (F.product, lambda a, b: F.coalesce(a, F.lit(1.0)) * F.coalesce(b, F.lit(1.0))),
+        "min": (F.min, F.least),
+        "max": (F.max, F.greatest),
+    }
     gather, join = folds[fold]
     key = list(key)
     bucketed = df.withColumn(_BUCKET, bucket)

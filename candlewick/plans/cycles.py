@@ -19,7 +19,7 @@ from candlewick.plans.marts import refresh_from_bars
 from candlewick.plans.storage import mart_table, materialize, publish
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY
 from candlewick.session import configure, mart_dir, run_dir
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import committed, read_table, subfolders
 
 
 def _parsed(vendor: DataFrame) -> DataFrame:
@@ -83,19 +83,27 @@ def correction_cycle(
 ) -> DataFrame:
     """Put late and corrected bars into the loaded table and list the alerts that change.
 
-    New bars are loaded first, so that only corrections count as changes.
+    New bars are loaded first, so that only corrections count as changes. The landed
+    rows and the alerts before the corrections are kept beside the bar table until the
+    report is written: a run that stopped in between is taken up by the next one, which
+    still lists every change.
     """
     configure(spark)
     dim = read_table(spark, base_dir, "ticker_dim")
     store = open_bar_table(spark, base_dir, table)
-    parsed = materialize(_parsed(read_table(spark, base_dir, "vendor_bars")))
-    run = run_dir(spark, "corrections")
-    run_load(parsed, dim, store, f"{run}/new")
-    loaded = stage_prices(store.read().select(*BAR_COLUMNS))
-    before = publish(alerts(bar_metrics(loaded)), f"{run}/alerts_before")
-    run_load(parsed, dim, store, f"{run}/corrected", policy="upsert")
+    log = f"{store.path}_corrections"
+    number = len(subfolders(spark, log))
+    if number and committed(spark, f"{log}/run={number - 1:08d}/report") is None:
+        number -= 1
+    run = f"{log}/run={number:08d}"
+    before = committed(spark, f"{run}/alerts_before")
+    if before is None:
+        parsed = publish(_parsed(read_table(spark, base_dir, "vendor_bars")), f"{run}/parsed")
+        run_load(parsed, dim, store, f"{run}/new", settled=True)
+        before = publish(alerts(bar_metrics(stage_prices(store.read().select(*BAR_COLUMNS)))), f"{run}/alerts_before")
+    run_load(spark.read.parquet(f"{run}/parsed"), dim, store, f"{run}/corrected", policy="upsert", settled=True)
     after = refresh_from_bars(store.read().select(*BAR_COLUMNS), marts or mart_dir(spark, base_dir))["alerts"]
-    return alert_changes(before, after)
+    return publish(alert_changes(before, after), f"{run}/report")
 
 
 def backfill_gaps(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
@@ -110,7 +118,7 @@ def backfill_gaps(spark: SparkSession, base_dir: str, table: str | None = None)
     store = open_bar_table(spark, base_dir, table)
     parsed = materialize(_parsed(read_table(spark, base_dir, "vendor_bars")))
     run = run_dir(spark, "backfill")
-    run_load(parsed, dim, store, f"{run}/new")
+    run_load(parsed, dim, store, f"{run}/new", settled=True)
 
     active = dim.where("is_active").select("ticker_id", "symbol")
     stored = store.read().select(*BAR_COLUMNS).join(active, "ticker_id", "left_semi")

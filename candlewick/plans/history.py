@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlewick.operators import build_ups, cleaning, loading, quality, suggestions, tickers, versions
+from candlewick.operators import build_ups, cleaning, loading, quality, suggestions, tickers, versions, volume_ranks
 from candlewick.operators.indicators import bar_metrics, indicator_mart, price_mart, stage_prices
+from candlewick.operators.reports import latest_rows
 from candlewick.plans.storage import materialize, publish
 from candlewick.session import configure, run_dir
-from candlewick.sources.tables import read_table
+from candlewick.sources.bar_store import MONTH, month_start
+from candlewick.sources.tables import read_table, subfolders
 
 
 def bar_versions(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -45,3 +48,33 @@ def check_indicator_refs(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     metrics = materialize(bar_metrics(stage_prices(read_table(spark, base_dir, "stored_bars"))))
     return quality.bars_without_price(indicator_mart(metrics), price_mart(metrics))
+
+
+def volume_hour_ranks(spark: SparkSession, base_dir: str, path: str | None = None, since: str | None = None) -> DataFrame:
+    """Each bar's volume ranked among its ticker's volumes at the same hour, up to its month.
+
+    Ranks and the summaries behind them are kept by month below ``path``. A later run
+    reads only the bars of months after the last one ranked, or from ``since``
+    (``yyyy_MM``) on, to rank again a month that was not over.
+    """
+    configure(spark)
+    root = path or run_dir(spark, "volume-ranks")
+    summaries, ranks = f"{root}/summaries", f"{root}/ranks"
+    ranked = [name.removeprefix(f"{MONTH}=") for name in subfolders(spark, ranks) if name.startswith(f"{MONTH}=")]
+    staged = stage_prices(read_table(spark, base_dir, "stored_bars"))
+    earlier = None
+    if ranked:
+        start = month_start(since) if since else month_start(max(ranked), 1)
+        staged = staged.where(F.col("fetched_at") >= F.lit(start).cast("timestamp"))
+        before = spark.read.parquet(summaries).where(F.col(MONTH) < start.strftime("%Y_%m"))
+        earlier = materialize(latest_rows(before, 1, key=volume_ranks.GROUP, order=MONTH))
+
+    def keep(rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(folder)
+
+    volumes = volume_ranks.hourly_volumes(staged)
+    keep(volume_ranks.month_summaries(volumes, earlier), summaries)
+    kept = spark.read.parquet(summaries)
+    kept = kept.where(F.col(MONTH) >= start.strftime("%Y_%m")) if ranked else kept
+    keep(volume_ranks.volume_ranks(volumes, kept), ranks)
+    return spark.read.parquet(ranks).select("ticker_id", "fetched_at", MONTH, "hour", "volume", "peers", "volume_rank")

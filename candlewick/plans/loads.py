@@ -213,16 +213,18 @@ def run_load(
     run: str,
     policy: str = "strict",
     now: datetime | None = None,
+    settled: bool = False,
 ) -> dict[str, object]:
     """Load parsed landed rows into ``store`` under ``policy``.
 
     The summary, the rejected responses and the rows to write are written to
     ``run`` first, then only the months those rows fall in are rewritten.
-    Replaying the same landings writes nothing.
+    Replaying the same landings writes nothing. ``settled`` says that ``parsed`` is
+    already read from storage.
     """
     # Parsed rows feed the summary, the rejects and the writes: parse once,
     # and summarise the responses (a small table) once.
-    parsed = materialize(parsed)
+    parsed = parsed if settled else materialize(parsed)
     responses = materialize(loading.landed_responses(parsed, dim))
     if policy == "strict":
         result = loading.strict_load(parsed, dim, store.watermarks(), now, responses)

@@ -78,3 +78,16 @@ def test_backfill_gaps(spark, folder, scratch):
     after = values(loads.open_bar_table(spark, folder, f"{scratch}/bars").read())
     assert restored > 0 and before <= set(after) and len(after) == len(keys) + restored
     assert sum(g.restored_bars for g in cycles.backfill_gaps(spark, folder, f"{scratch}/bars").collect()) == 0
+
+
+def test_corrections_survive_a_stop_after_the_write(spark, folder, scratch, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped before the marts were rebuilt")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(cycles, "refresh_from_bars", stop)
+        with pytest.raises(RuntimeError):
+            cycles.correction_cycle(spark, folder, f"{scratch}/stopped", f"{scratch}/marts")
+    resumed = cycles.correction_cycle(spark, folder, f"{scratch}/stopped", f"{scratch}/marts").collect()
+    clean = cycles.correction_cycle(spark, folder, f"{scratch}/clean", f"{scratch}/marts").collect()
+    assert clean and sorted(resumed, key=str) == sorted(clean, key=str)
