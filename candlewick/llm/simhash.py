@@ -3,15 +3,14 @@
 Each text becomes one 64-bit fingerprint. To find all fingerprints within a few
 bits of each other, :func:`covering_masks` builds ``2^(r+1) - 1`` bit masks with
 the property that any two fingerprints at most ``r`` bits apart agree on at
-least one whole mask (Pagh, 2016). Fingerprints that agree with another one on
-no mask have no partner and leave the search.
-
-The bit distance of the rest is checked without comparing pairs: every
-fingerprint is placed on all values within ``r // 2`` flipped bits of it, and on
-one flipped bit more where ``r`` is odd, one side at a time. Two fingerprints
-meet on such a value exactly when they are at most ``r`` bits apart, and the
-number that can meet on one value is fixed by the word length, however large a
-group of near copies is.
+least one whole mask (Pagh, 2016). Only fingerprints that agree on a mask are compared.
+
+Where few fingerprints agree on a mask, they are compared pair by pair. A large group
+is dealt out again by its remaining bits: every fingerprint is placed on all values
+within ``r // 2`` flipped bits outside the mask, and on one flipped bit more where
+``r`` is odd, one side at a time. Two fingerprints meet on such a value exactly when
+they are at most ``r`` bits apart, and the number that can meet on one value is fixed
+by the word length, however large a group of near copies is.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.batches import frugal
@@ -71,35 +70,46 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def _flips(radius: int) -> list[int]:
-    """All masks with at most ``radius`` bits set, as signed numbers."""
-    return [_signed(sum(1 << p for p in chosen)) for n in range(radius + 1) for chosen in combinations(range(BITS), n)]
+def _flips(masks: list[int], flipped: int) -> Column:
+    """For the row's ``mask``: all words with at most ``flipped`` bits set, none of them in the mask."""
+    def words(mask: int) -> str:
+        free = [p for p in range(BITS) if not mask >> p & 1]
+        return ", ".join(f"{_signed(sum(1 << p for p in chosen))}L" for n in range(flipped + 1) for chosen in combinations(free, n))
 
+    return F.expr(f"array({', '.join(f'array({words(m)})' for m in masks)})[mask]")
 
-def near_links(prints: DataFrame, radius: int) -> DataFrame:
+
+def near_links(prints: DataFrame, radius: int, small_group: int = 64) -> DataFrame:
     """Links ``a``, ``b`` that connect the fingerprints at most ``radius`` bits apart.
 
     ``prints`` has one distinct ``fingerprint`` per row. Fingerprints within the
     radius are linked directly or through others within it, so the components
-    are those of all such pairs.
+    are those of all such pairs. Groups of at most ``small_group`` fingerprints that
+    agree on a mask are compared pair by pair; the result does not depend on it.
     """
-    masked = F.explode(F.array(*(F.struct(F.lit(k).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("key")) for k, m in enumerate(covering_masks(radius)))))
-    tables = prints.select("fingerprint", masked.alias("at")).select("fingerprint", "at.*")
-    shared = tables.groupBy("mask", "key").count().where("count > 1").select("mask", "key")
-    candidates = tables.join(shared, ["mask", "key"], "left_semi").select("fingerprint").distinct()
-
-    def placed(flips: list[int], own: bool) -> DataFrame:
-        flip = F.explode(F.array(*map(F.lit, flips)))
-        return candidates.select("fingerprint", F.lit(own).alias("near"), flip.alias("flip")).select(
-            "fingerprint", "near", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value")
-        )
-
-    met = placed(_flips(radius // 2), True)
+    masks = covering_masks(radius)
+    keys = F.array(*(F.struct(F.lit(k).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("key")) for k, m in enumerate(masks)))
+    tables = prints.select("fingerprint", F.explode(keys).alias("at")).select("fingerprint", "at.*")
+    sizes = tables.groupBy("mask", "key").agg(F.count("*").alias("size")).where("size > 1")
+    agreeing = tables.join(sizes, ["mask", "key"]).checkpoint()
+
+    groups = agreeing.where(F.col("size") <= small_group).groupBy("mask", "key").agg(F.collect_list("fingerprint").alias("members"))
+    pairs = groups.select(F.explode("members").alias("a"), "members").select("a", F.explode("members").alias("b"))
+    close = pairs.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius))
+
+    large = agreeing.where(F.col("size") > small_group)
+
+    def placed(flipped: int) -> DataFrame:
+        flip = F.explode(_flips(masks, flipped)).alias("flip")
+        return large.select("mask", "fingerprint", flip).select("mask", "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
+
     if radius % 2:
-        near = met.groupBy("value").agg(F.min("fingerprint").alias("a"))
-        return placed(_flips(radius // 2 + 1), False).join(near, "value").select("a", F.col("fingerprint").alias("b")).where("a <> b").distinct()
-    groups = met.groupBy("value").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
-    return groups.select(F.array_min("members").alias("a"), F.explode("members").alias("b")).where("a <> b").distinct()
+        near = placed(radius // 2).groupBy("mask", "value").agg(F.min("fingerprint").alias("a"))
+        met = placed(radius // 2 + 1).join(near, ["mask", "value"]).select("a", F.col("fingerprint").alias("b"))
+    else:
+        members = placed(radius // 2).groupBy("mask", "value").agg(F.collect_list("fingerprint").alias("members"))
+        met = members.where(F.size("members") > 1).select(F.array_min("members").alias("a"), F.explode("members").alias("b"))
+    return close.union(met.where("a <> b")).distinct()
 
 
 def near_duplicates(

@@ -32,8 +32,9 @@ def test_every_pair_within_the_radius_agrees_on_a_mask(radius):
         assert any(difference & mask == 0 for mask in masks)
 
 
+@pytest.mark.parametrize("small_group", [64, 1])
 @pytest.mark.parametrize("radius", [1, 2, 3])
-def test_near_links_connect_the_same_groups_as_all_pairs(spark, radius):
+def test_near_links_connect_the_same_groups_as_all_pairs(spark, radius, small_group):
     rng = random.Random(5)
     prints = {0, -1}
     for _ in range(12):
@@ -55,7 +56,7 @@ def test_near_links_connect_the_same_groups_as_all_pairs(spark, radius):
             if ((a ^ b) & (2**64 - 1)).bit_count() <= radius:
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
-    found = simhash.connected_components(simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), radius))
+    found = simhash.connected_components(simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), radius, small_group))
     found = {r.node: r.root for r in found.collect()}
     assert {p: found.get(p, p) for p in prints} == {p: root(p) for p in prints}
 
@@ -249,3 +250,17 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]), 42) for i in range(len(words) - 2)]
     expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
     assert simhash.fingerprint("The QUICK brown\tfox jumps over the quick brown dog", 3) & (2**64 - 1) == expected
+
+
+def test_every_covering_mask_finds_links_that_no_other_finds(spark, monkeypatch):
+    rng = random.Random(3)
+    bases = [rng.getrandbits(63) for _ in range(21)]
+    apart = [1 << p | 1 << q for p in range(7) for q in range(p)]
+    pairs = {(min(b, b ^ d), max(b, b ^ d)) for b, d in zip(bases, apart)}
+    prints = spark.createDataFrame([(p,) for pair in pairs for p in pair], "fingerprint long")
+    masks = simhash.covering_masks(2)
+    for small_group in (64, 1):
+        assert {tuple(sorted(r)) for r in simhash.near_links(prints, 2, small_group).collect()} == pairs
+    for missing in masks:
+        monkeypatch.setattr(simhash, "covering_masks", lambda radius: [m for m in masks if m != missing])
+        assert simhash.near_links(prints, 2).count() < len(pairs)
