@@ -67,6 +67,12 @@ def watchlist_entries(watchlists: DataFrame) -> DataFrame:
     )
 
 
+def watched_tickers(watchlists: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each owner with the active tickers on any of their lists, once each; lists without an owner do not count."""
+    entries = watchlists.where(F.col("owner").isNotNull()).select("owner", F.explode(F.split("symbols", ",")).alias("symbol"))
+    return entries.distinct().join(active_symbols(dim), "symbol")
+
+
 def fetch_plan(watchlists: DataFrame, dim: DataFrame, stored: DataFrame,
                first_load: int = 500, later_loads: int = 90) -> DataFrame:
     """Per watched symbol: its active ticker, watermark and bars to request."""

@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import cleaning, loading, sessions, tickers
+from candlewick.operators import cleaning, loading, sessions, signals, tickers
 from candlewick.operators.alerts import alerts
-from candlewick.operators.indicators import bar_metrics, stage_prices
+from candlewick.operators.indicators import bar_metrics, series_metrics, stage_prices
 from candlewick.plans.loads import open_bar_table, run_load
 from candlewick.plans.marts import refresh_from_bars
 from candlewick.plans.storage import mart_table, materialize, publish
@@ -156,3 +156,41 @@ def publish_marts(spark: SparkSession, base_dir: str, table: str | None = None,
             ).select(F.lit(name).alias("mart"), "*")
         )
     return reduce(DataFrame.unionByName, found)
+
+
+def notify_watchers(spark: SparkSession, base_dir: str, table: str | None = None, marts: str | None = None) -> DataFrame:
+    """Load what has landed, rebuild the marts, and tell each owner of a watchlist of alerts that begin.
+
+    One notice per owner, ticker and alert, for episodes whose first bar this load wrote
+    and that no notice sent so far names. Notices are recorded beside the bar table. A run
+    that stopped before that is finished by the next one, so that none is lost.
+    """
+    configure(spark)
+    dim = read_table(spark, base_dir, "ticker_dim")
+    store = open_bar_table(spark, base_dir, table)
+    log = f"{store.path}_notices"
+    number = len(subfolders(spark, log))
+    if number and committed(spark, f"{log}/run={number - 1:08d}/notices") is None:
+        number -= 1
+    run = f"{log}/run={number:08d}"
+    written = committed(spark, f"{run}/written")
+    if written is None:
+        written = run_load(_parsed(read_table(spark, base_dir, "vendor_bars")), dim, store, run)["written"]
+    else:
+        store.append_new(written, f"{run}/staging")
+    bars = store.read().select(*BAR_COLUMNS)
+    raised = refresh_from_bars(bars, marts or mart_dir(spark, base_dir))["alerts"]
+
+    staged = stage_prices(bars)
+    episodes = signals.alert_episodes(materialize(signals.positioned_alerts(series_metrics(staged))), staged, dim)
+    first = [*BAR_KEY, "alert_type"]
+    begun = (
+        episodes.select("ticker_id", F.col("started_at").alias("fetched_at"), "alert_type")
+        .join(written, BAR_KEY, "left_semi")
+        .join(read_table(spark, base_dir, "alert_sends"), first, "left_anti")
+        .join(raised, first)
+    )
+    notices = begun.join(tickers.watched_tickers(read_table(spark, base_dir, "watchlists"), dim), "ticker_id").select(
+        "owner", "ticker_id", "symbol", "alert_type", F.col("fetched_at").alias("started_at"), "metric_value", "threshold"
+    )
+    return publish(notices, f"{run}/notices")

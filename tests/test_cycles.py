@@ -91,3 +91,33 @@ def test_corrections_survive_a_stop_after_the_write(spark, folder, scratch, monk
     resumed = cycles.correction_cycle(spark, folder, f"{scratch}/stopped", f"{scratch}/marts").collect()
     clean = cycles.correction_cycle(spark, folder, f"{scratch}/clean", f"{scratch}/marts").collect()
     assert clean and sorted(resumed, key=str) == sorted(clean, key=str)
+
+
+def test_watchers_are_told_once_when_an_alert_begins(spark, folder, scratch, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped before anyone was told")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(cycles, "refresh_from_bars", stop)
+        with pytest.raises(RuntimeError):
+            cycles.notify_watchers(spark, folder, f"{scratch}/bars", f"{scratch}/marts")
+    notices = cycles.notify_watchers(spark, folder, f"{scratch}/bars", f"{scratch}/marts").collect()
+
+    held = {(r.ticker_id, r.fetched_at) for r in spark.read.parquet(f"{folder}/stored_bars.parquet").collect()}
+    series = {}
+    for r in current_mart(spark, f"{scratch}/marts", "fact_prices").select(*BAR_KEY).orderBy(*BAR_KEY).collect():
+        series.setdefault(r.ticker_id, []).append(r.fetched_at)
+    raised = {(r.ticker_id, r.fetched_at, r.alert_type): (r.metric_value, r.threshold) for r in current_mart(spark, f"{scratch}/marts", "fact_alerts").collect()}
+    sent = {(r.ticker_id, r.fetched_at, r.alert_type) for r in spark.read.parquet(f"{folder}/alert_sends.parquet").collect()}
+    known = {r.symbol: r.ticker_id for r in spark.read.parquet(f"{folder}/ticker_dim.parquet").where("is_active").collect()}
+    lists = spark.read.parquet(f"{folder}/watchlists.parquet").collect()
+    watched = {(r.owner, s) for r in lists if r.owner is not None for s in (r.symbols or "").split(",") if s in known}
+    before = {(t, at): earlier for t, times in series.items() for earlier, at in zip([None, *times], times)}
+    expected = {
+        (owner, t, symbol, kind, at, *figures)
+        for (t, at, kind), figures in raised.items()
+        if (t, before[t, at], kind) not in raised and (t, at) not in held and (t, at, kind) not in sent
+        for owner, symbol in watched if known[symbol] == t
+    }
+    assert expected and len(notices) == len(expected) and {tuple(r) for r in notices} == expected
+    assert cycles.notify_watchers(spark, folder, f"{scratch}/bars", f"{scratch}/marts").count() == 0
