@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import days, signals
+from candlewick.operators import backtest, days, peers, signals
 from candlewick.operators.indicators import bar_metrics, series_metrics, stage_prices
 from candlewick.plans.storage import materialize
 from candlewick.session import configure
@@ -49,3 +49,16 @@ def daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def sector_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Market breadth, volume and alerts per sector and trading day."""
     return days.sector_days(bar_metrics(_staged(spark, base_dir)), read_table(spark, base_dir, "ticker_dim"))
+
+
+def signal_backtest(
+    spark: SparkSession, base_dir: str, enter: str = "macd_bullish_cross", leave: str = "macd_bearish_cross"
+) -> DataFrame:
+    """Buy on one type of alert and sell on another: trades, return against simply holding, and worst fall."""
+    series = series_metrics(_staged(spark, base_dir))
+    return backtest.signal_backtest(materialize(backtest.rule_signals(series, enter, leave)))
+
+
+def peer_tickers(spark: SparkSession, base_dir: str, n: int = 5, min_days: int = 60) -> DataFrame:
+    """The tickers whose daily returns move most closely with each ticker's own."""
+    return peers.peer_tickers(days.daily_bars(_staged(spark, base_dir)), n, min_days)
