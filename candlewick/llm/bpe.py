@@ -33,8 +33,8 @@ from candlewick.llm.batches import slices
 #: The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_BYTES_AT_ONCE = 4 << 20
-_TOKENS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 2 << 20
+_TOKENS_AT_ONCE = 1 << 18
 _PIECES_AT_ONCE = 10_000
 _RUNS_AT_ONCE = 50_000
 _KEPT_BYTES = 16 << 20
