@@ -81,9 +81,12 @@ def top_k(
     unequal length are compared as if the shorter one went on with zeros. A
     candidate with the query's own id is skipped. Returns ``query_id``, ``rank``
     from 1, ``id`` and ``score``; equal scores go to the smaller id. Rows with a
-    null id or vector take no part. Scores must fit in 64 bits.
+    null id or vector take no part. Of query rows with the same id, the one with the
+    smallest vector is asked; candidates with the same id are rows of their own. Scores
+    must fit in 64 bits.
     """
     queries, candidates = (t.select("id", "vector").dropna() for t in (queries, candidates))
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     shards = max(1, -(-candidates.count() // shard_rows))
     blocks = max(1, -(-queries.count() // block_rows))
 

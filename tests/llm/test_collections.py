@@ -26,6 +26,12 @@ def test_search_equals_brute_force_for_any_split(spark):
     assert search.top_k(vectors.limit(0), vectors, 3).count() == 0
 
 
+def test_a_repeated_query_id_is_asked_once(spark):
+    vectors = spark.createDataFrame([(1, [1, 0]), (2, [5, 1]), (3, [4, 9])], "id long, vector array<long>")
+    asked = spark.createDataFrame([(1, [1, 0]), (1, [1, 0]), (1, [2, 7])], "id long, vector array<long>")
+    assert [tuple(r) for r in search.top_k(asked, vectors, 3).orderBy("rank").collect()] == [(1, 1, 2, 5), (1, 2, 3, 4)]
+
+
 def test_shards_are_even_and_mixed_alike(spark, monkeypatch):
     monkeypatch.setattr(sharding, "ROWS_PER_PIECE", 50)
     rows = [(i, "big" if i % 3 else None if i % 2 else "small", "x") for i in range(601)] + [(1, "big", "x")] * 3
