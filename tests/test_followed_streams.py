@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators.alert_changes import alert_changes
+from candlewick.operators.alert_changes import _stretches, alert_changes, bar_states
 from candlewick.operators.alerts import alerts
 from candlewick.operators.feed_silence import silences
 from candlewick.operators.indicators import bar_metrics, stage_prices
@@ -57,6 +57,19 @@ def test_changes_equal_a_replay_of_made_up_responses(spark):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_a_response_is_compared_over_a_short_stretch(spark):
+    """Of two years of bars, a response with one bar lays out little more than the bars that its indicators read."""
+    hours = "explode(sequence(0, 800 * 24, 4)) AS h"
+    stored = spark.range(1, 2).selectExpr("id AS ticker_id", hours).selectExpr(
+        "ticker_id", "timestamp'2023-01-02' + make_dt_interval(0, h) AS fetched_at",
+        *[f"CAST(100 AS {'BIGINT' if c == 'volume' else 'DECIMAL(12,4)'}) AS {c}" for c in BAR_VALUES],
+    )
+    landed = spark.createDataFrame([(1, 1, START, 0, *bar(0, 130))], _LANDED)
+    states = bar_states(stored, landed)
+    read = states.withColumn("_week", F.expr("trunc(fetched_at, 'week')")).join(_stretches(states, 49), ["ticker_id", "_week"])
+    assert 99 <= read.count() <= 5 * 42 + 1
+
+
 @pytest.fixture(scope="module")
 def folder(data_root):
     return f"{data_root}/sf0.001"
