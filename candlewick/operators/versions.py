@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.alerts import alerts
-from candlewick.operators.indicators import bar_metrics, stage_prices
+from candlewick.operators.indicators import chunk_metrics
 from candlewick.operators.reports import latest_rows
-from candlewick.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
+from candlewick.operators.sequence import CHUNK, POSITION
+from candlewick.schemas import BAR_KEY, BAR_VALUES
 
 
 def bar_versions(stored: DataFrame, landed: DataFrame) -> DataFrame:
@@ -25,8 +26,8 @@ def bar_versions(stored: DataFrame, landed: DataFrame) -> DataFrame:
         return rows.select(*BAR_KEY, F.col(since).alias("valid_from"), order.alias("_order"), F.struct(*BAR_VALUES).alias("_bar"), number.alias("response_id"))
 
     every = copies(landed, "response_landed_at", True, "response_id", "seq").unionByName(copies(stored, "ingested_at", False, None, "id"))
-    # Responses overlap heavily: copies of one instant are combined before the shuffle.
-    known = every.groupBy(*BAR_KEY, "valid_from").agg(F.max_by(F.struct("_bar", "response_id"), "_order").alias("_copy"))
+    # Copies of one instant are rare: all copies of a bar move once, and are then put in order where they are.
+    known = every.repartition(*BAR_KEY).groupBy(*BAR_KEY, "valid_from").agg(F.max_by(F.struct("_bar", "response_id"), "_order").alias("_copy"))
     history = Window.partitionBy(*BAR_KEY).orderBy("valid_from")
     changed = (
         known.select(*BAR_KEY, "valid_from", "_copy.*")
@@ -66,20 +67,22 @@ def alerts_as_known(versions: DataFrame, asked: DataFrame, lookback: int = 49) -
     """
     month = F.trunc("bar_at", "month")
     near = F.array(month, F.add_months(month, -1))
-    known = bars_as_known(versions, asked.withColumn("months", near)).checkpoint()
+    known = bars_as_known(versions, asked.withColumn("months", near)).select("series_id", "bar_at", "fetched_at", "close", "adj_close", "volume").checkpoint()
 
     def staged(rows: DataFrame) -> DataFrame:
         """Each asked bar's history as a series of its own."""
-        series = rows.select(F.col("series_id").alias("ticker_id"), "fetched_at", F.col("valid_from").alias("ingested_at"), *BAR_VALUES)
-        return latest_rows(stage_prices(series), lookback + 1)
+        usable = rows.where("adj_close > 0 AND volume IS NOT NULL")
+        return usable.select(F.col("series_id").alias("ticker_id"), "bar_at", "fetched_at", "adj_close", "volume")
 
     recent = staged(known)
     held = recent.groupBy(F.col("ticker_id").alias("series_id")).agg(F.count("*").alias("_held"))
     short = asked.join(held, "series_id", "left").where(F.coalesce("_held", F.lit(0)) <= lookback).drop("_held")
     older = bars_as_known(versions, short).where(F.col("fetched_at") < F.add_months(month, -1))
-    series = latest_rows(recent.unionByName(staged(older)), lookback + 1).select(*BAR_COLUMNS).checkpoint()
-    own = asked.select(F.col("series_id").alias("ticker_id"), F.col("bar_at").alias("fetched_at"))
-    raised = alerts(bar_metrics(series).join(own, BAR_KEY, "left_semi")).select(F.col("ticker_id").alias("series_id"), "alert_type")
+    series = latest_rows(recent.unionByName(staged(older)), lookback + 1)
+    # A series is short and already in one place: it is a chunk as it is.
+    place = F.row_number().over(Window.partitionBy("ticker_id").orderBy("fetched_at")) - 1
+    metrics = chunk_metrics(series.withColumn(POSITION, place).withColumn(CHUNK, F.lit(0)))
+    raised = alerts(metrics.where("fetched_at = bar_at")).select(F.col("ticker_id").alias("series_id"), "alert_type")
     return known.where("fetched_at = bar_at").select("series_id", "close", "volume"), raised
 
 

@@ -17,9 +17,9 @@ from candlewick.sources.tables import read_table, subfolders
 def bar_versions(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Every version of every bar with the time it was valid, written to ``path`` in full."""
     configure(spark)
-    parsed = materialize(cleaning.parse_rows(cleaning.distinct_rows(read_table(spark, base_dir, "vendor_bars"))))
-    responses = loading.landed_responses(parsed, read_table(spark, base_dir, "ticker_dim"))
-    found = versions.bar_versions(read_table(spark, base_dir, "stored_bars"), loading.resolved_bars(parsed, responses))
+    parsed = cleaning.parse_rows(cleaning.distinct_rows(read_table(spark, base_dir, "vendor_bars")))
+    landed = loading.resolved_bars(loading.with_tickers(parsed, read_table(spark, base_dir, "ticker_dim")))
+    found = versions.bar_versions(read_table(spark, base_dir, "stored_bars"), landed)
     return publish(found, path or f"{run_dir(spark, 'versions')}/bar_versions")
 
 

@@ -55,6 +55,18 @@ def _bar(rid, seq, symbol, at, close, volume="100", landed=T0):
     return (rid, seq, symbol, landed, text, close, close, close, close, volume)
 
 
+def test_landed_rows_move_once_to_meet_their_tickers(spark, data_root):
+    vendor_df, dim_df = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("vendor_bars", "ticker_dim"))
+    parsed = cleaning.parse_rows(cleaning.distinct_rows(vendor_df))
+    found = loading.resolved_bars(loading.with_tickers(parsed, dim_df))
+    joined = loading.resolved_bars(parsed, loading.landed_responses(parsed, dim_df))
+    columns = ["response_id", "seq", "ticker_id", "fetched_at", "response_landed_at", "close", "volume"]
+    rows = [sorted(map(tuple, df.select(columns).collect())) for df in (found, joined)]
+    assert rows[0] and rows[0] == rows[1]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(response_id") == 1
+
+
 def test_watermark_policies(spark, scratch):
     stored_df = stored(spark, [(1, 1, T0 + timedelta(hours=1), T0, d(10), d(10), d(10), d(10), d(10), 5)])
     landed = vendor(spark, [
