@@ -57,8 +57,9 @@ def process_batch(
     epoch_dir = f"{targets.work_dir}/epoch={epoch_id}"
     written = committed(spark, f"{epoch_dir}/written")
     if written is None:
-        parsed = materialize(cleaning.parse_rows(cleaning.distinct_rows(batch)))
-        result = loading.strict_load(parsed, dim, targets.bars.watermarks(), now)
+        parsed = materialize(loading.with_tickers(cleaning.parse_rows(cleaning.distinct_rows(batch)), dim))
+        responses = materialize(loading.landed_responses(parsed, dim))
+        result = loading.strict_load(parsed, dim, targets.bars.watermarks(), now, responses)
         publish(result.summary, f"{epoch_dir}/summary")
         publish(result.rejected, f"{epoch_dir}/rejected")
         written = publish(result.written, f"{epoch_dir}/written")
