@@ -74,16 +74,19 @@ def peer_tickers(daily: DataFrame, n: int = 5, min_days: int = 60, block_tickers
     blocks = max(1, -(-series.count() // block_tickers))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    def dealt(own: str, other: str):
+    def dealt(own: str, other: str) -> DataFrame:
         placed = series.withColumn(own, F.pmod(F.xxhash64("ticker_id"), F.lit(blocks)).cast("int"))
-        return placed.withColumn(other, every).groupBy("block", "against")
+        return placed.withColumn(other, every).withColumn("is_own", F.lit(own == "block"))
 
-    def compare(own: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+    def compare(both: pd.DataFrame) -> pd.DataFrame:
+        own, other = both[both["is_own"]], both[~both["is_own"]]
         if own.empty or other.empty:
             return pd.DataFrame({"ticker_id": [], "peer_id": [], "correlation": [], "days": []})
         return best_peers(own, other, n, min_days)
 
-    found = dealt("block", "against").cogroup(dealt("against", "block")).applyInPandas(compare, "ticker_id long, peer_id long, correlation double, days long")
+    # Both sides in one table: of two grouped together, a count of the result would read only the keys.
+    sides = dealt("block", "against").unionByName(dealt("against", "block"))
+    found = sides.groupBy("block", "against").applyInPandas(compare, "ticker_id long, peer_id long, correlation double, days long")
     order = Window.partitionBy("ticker_id").orderBy(F.desc("correlation"), "peer_id")
     ranked = found.withColumn("peer_rank", F.row_number().over(order)).where(F.col("peer_rank") <= n)
     return ranked.select("ticker_id", "peer_rank", "peer_id", "correlation", "days")
