@@ -98,7 +98,7 @@ def correction_cycle(
     run = f"{log}/run={number:08d}"
     before = committed(spark, f"{run}/alerts_before")
     if before is None:
-        parsed = publish(_parsed(read_table(spark, base_dir, "vendor_bars")), f"{run}/parsed")
+        parsed = publish(loading.with_tickers(_parsed(read_table(spark, base_dir, "vendor_bars")), dim), f"{run}/parsed")
         run_load(parsed, dim, store, f"{run}/new", settled=True)
         before = publish(alerts(bar_metrics(stage_prices(store.read().select(*BAR_COLUMNS)))), f"{run}/alerts_before")
     run_load(spark.read.parquet(f"{run}/parsed"), dim, store, f"{run}/corrected", policy="upsert", settled=True)
