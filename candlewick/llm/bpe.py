@@ -4,9 +4,9 @@ In every Spark partition the distinct pieces of the texts, as the tokenizer's
 pattern splits them, go to an in-process DuckDB as rows of token and position. A
 recursive query joins neighbouring tokens to the merge table and contracts the
 leftmost pair of lowest rank in every piece, until no piece has a pair left.
-Decoding joins the distinct runs of tokens to their bytes and concatenates them in
-order. Each text then takes its pieces from those results, and a partition keeps
-those of its first texts for the later ones.
+Each text then takes its pieces from those results, and a partition keeps those of its
+first texts for the later ones. Decoding joins tokens to their bytes and lays them out
+in order, so that a text is one stretch of the result.
 
 A recursive step copies a whole piece, so that the work grows with the square of its
 length. The few pieces longer than a word are contracted one pair at a time in place.
@@ -36,7 +36,6 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _BYTES_AT_ONCE = 2 << 20
 _TOKENS_AT_ONCE = 1 << 18
 _PIECES_AT_ONCE = 10_000
-_RUNS_AT_ONCE = 50_000
 _KEPT_BYTES = 16 << 20
 _LONG_PIECE = 256
 _NONE = (1 << 20) - 1
@@ -68,8 +67,8 @@ SELECT piece, list(token::INTEGER ORDER BY position) AS ids FROM tokens WHERE fi
 """
 
 DECODE_SQL = """
-SELECT run, unhex(string_agg(hex, '' ORDER BY position)) AS bytes
-FROM tokens JOIN vocabulary USING (token) GROUP BY run ORDER BY run
+SELECT coalesce(bytes, ''::BLOB) AS bytes
+FROM tokens LEFT JOIN vocabulary USING (token) ORDER BY position
 """
 
 
@@ -143,25 +142,26 @@ def contract(token: list[int], merges: dict[int, int]) -> list[int]:
 
 
 class _Kept:
-    """Results of earlier slices of a partition, up to a number of bytes."""
+    """Token lists of earlier slices of a partition, up to a number of bytes."""
 
-    def __init__(self, kind: pa.DataType) -> None:
-        self.keys, self.values = pa.array([], pa.binary()), pa.array([], kind)
+    def __init__(self) -> None:
+        self.keys, self.values = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    def look_up(self, wanted: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
-        """A value for each of the distinct keys ``wanted``; only those not kept are computed."""
-        new = wanted.filter(pc.invert(pc.is_in(wanted, value_set=self.keys)))
-        keys = pa.concat_arrays([self.keys, new])
-        values = pa.concat_arrays([self.values, compute(new).cast(self.values.type)])
+    def look_up(self, wanted: pa.Array, compute: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """A list for each of the distinct keys ``wanted``; only those not kept are computed."""
+        place = pc.index_in(wanted, value_set=self.keys)
+        new = wanted.filter(place.is_null())
+        added = pa.array(np.arange(len(self.keys), len(self.keys) + len(new)), pa.int32())
+        keys, values = pa.concat_arrays([self.keys, new]), pa.concat_arrays([self.values, compute(new)])
         if keys.nbytes + values.nbytes <= _KEPT_BYTES:
             self.keys, self.values = keys, values
-        return values.take(pc.index_in(wanted, value_set=keys))
+        return values.take(pc.replace_with_mask(place, place.is_null(), added))
 
 
-def _runs(values: np.ndarray, starts: np.ndarray, width: int) -> pa.DictionaryArray:
-    """Cut ``values`` before each of ``starts`` and number the distinct runs of bytes."""
-    offsets = (np.append(starts, len(values)) * width).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+def _runs(data: np.ndarray, starts: np.ndarray) -> pa.DictionaryArray:
+    """Cut ``data`` before each of ``starts`` and number the distinct runs of bytes."""
+    offsets = np.append(starts, len(data)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
 
 
@@ -198,7 +198,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text_column
         db.register("merges_", pa.table({"pair": vocabulary.pairs, "merged": vocabulary.merged}))
         db.execute("CREATE TABLE merges AS SELECT * FROM merges_")
         known = pa.array(vocabulary.tokens, pa.binary())
-        kept_words, pairs = _Kept(pa.list_(pa.int32())), {}
+        kept_words, pairs = _Kept(), {}
 
         def merged(pieces: pa.Array) -> pa.ListArray:
             """Token lists of distinct pieces; a piece that is a token itself stays whole."""
@@ -227,7 +227,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text_column
             ends = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)))
             data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
             starts = _word_starts(data, ends[:-1])
-            words = _runs(data, starts, 1)
+            words = _runs(data, starts)
             by_word = kept_words.look_up(words.dictionary, encoded)
             ids = _regroup(by_word.take(words.indices), np.searchsorted(starts, ends))
             yield pa.RecordBatch.from_arrays([*(batch.column(given.index(c)) for c in kept), ids], [*kept, "token_ids"])
@@ -244,37 +244,23 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     column that is already named ``decoded`` is replaced.
     """
     given = [c for c in encoded.columns if c != "decoded"]
-    spaced = np.zeros(int(vocabulary.ids.max()) + 2, bool)
-    spaced[[i for t, i in zip(vocabulary.tokens, vocabulary.ids) if t[:1] == b" "]] = True
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         db = _connect()
-        db.register("vocabulary_", pa.table({"token": vocabulary.ids, "hex": [t.hex() for t in vocabulary.tokens]}))
-        db.execute("CREATE TABLE vocabulary AS SELECT token::INTEGER AS token, hex FROM vocabulary_")
+        db.register("vocabulary_", pa.table({"token": vocabulary.ids, "bytes": pa.array(vocabulary.tokens, pa.binary())}))
+        db.execute("CREATE TABLE vocabulary AS SELECT token::INTEGER AS token, bytes FROM vocabulary_")
 
-        def spelled(runs: pa.Array) -> pa.Array:
-            """Bytes of each distinct run of tokens."""
-            sizes = pc.binary_length(runs).to_numpy(zero_copy_only=False) // 4
-            token = np.frombuffer(b"".join(runs.to_pylist()), np.int32)
-            db.register("tokens", pa.table({"run": np.repeat(np.arange(len(runs)), sizes), "position": np.arange(len(token)), "token": token}))
-            found = db.sql(DECODE_SQL).to_arrow_table()
-            at = pc.index_in(pa.array(np.arange(len(runs))), value_set=found["run"].combine_chunks())
-            return pc.fill_null(found["bytes"].combine_chunks().cast(pa.binary()).take(at), b"")
-
-        kept_runs = _Kept(pa.binary())
-
-        def spelled_all(runs: pa.Array) -> pa.Array:
-            blocks = [spelled(runs.slice(k, _RUNS_AT_ONCE)) for k in range(0, len(runs), _RUNS_AT_ONCE)]
-            return pa.concat_arrays([*blocks, pa.array([], pa.binary())])
+        def spelled(token: pa.Array) -> pa.Array:
+            """The bytes of each token."""
+            db.register("tokens", pa.table({"position": np.arange(len(token)), "token": token}))
+            return db.sql(DECODE_SQL).to_arrow_table()["bytes"].cast(pa.binary()).combine_chunks()
 
         for batch in slices(batches, given.index("token_ids"), _TOKENS_AT_ONCE, pc.list_value_length):
             lists = batch.column(given.index("token_ids"))
             ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
-            token = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False).astype(np.int32)
-            starts = np.unique(np.append(np.flatnonzero(spaced[np.clip(token, -1, len(spaced) - 1)]), ends[:-1][ends[:-1] < len(token)])).astype(np.int64)
-            runs = _runs(token, starts, 4)
-            pieces = kept_runs.look_up(runs.dictionary, spelled_all).take(runs.indices)
-            by_text = pa.ListArray.from_arrays(np.searchsorted(starts, ends).astype(np.int32), pieces)
+            token = lists.flatten()
+            blocks = [spelled(token.slice(k, _TOKENS_AT_ONCE)) for k in range(0, len(token), _TOKENS_AT_ONCE)]
+            by_text = pa.ListArray.from_arrays(ends.astype(np.int32), pa.concat_arrays([*blocks, pa.array([], pa.binary())]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(by_text, b"")], [*given, "decoded"])
 
     selected = encoded.select(*given)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -103,6 +104,31 @@ def test_tokens_equal_the_reference_encoder_and_decode_to_the_text(spark):
     assert bpe.encode(rows.limit(0), vocabulary, ["doc_id"]).count() == 0
 
 
+def test_decoding_new_runs_of_tokens_costs_about_as_much_as_repeated_ones(spark):
+    vocabulary = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    spelling = dict(zip(vocabulary.ids.tolist(), vocabulary.tokens))
+    seconds = {}
+    for kind, token in {"repeated": "x % 1000", "new": "pmod(hash(x, id), 50000)"}.items():
+        rows = spark.range(6, numPartitions=1).selectExpr("id", f"transform(sequence(1, 500000), x -> int({token})) AS token_ids").cache()
+        texts = {r.id: b"".join(map(spelling.get, r.token_ids)) for r in rows.where("id < 2").collect()}
+        assert {r.id: bytes(r.decoded) for r in bpe.decode(rows.where("id < 2"), vocabulary).collect()} == texts
+        rows.count()
+        start = time.perf_counter()
+        bpe.decode(rows, vocabulary).selectExpr("sum(length(decoded))").collect()
+        seconds[kind] = time.perf_counter() - start
+        rows.unpersist()
+    assert seconds["new"] < 3 * seconds["repeated"] + 1, seconds
+
+
+def test_ids_that_stand_for_nothing_decode_to_no_bytes(spark):
+    vocabulary = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    a, b = vocabulary.byte_tokens()[[ord("a"), ord("b")]].tolist()
+    lists = [None, [], [a, None, b], [-1, 900_000, b], [None], [b, a]]
+    rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, token_ids array<int>").coalesce(1)
+    found = {r.doc_id: bytes(r.decoded) for r in bpe.decode(rows, vocabulary).collect()}
+    assert found == {0: b"", 1: b"", 2: b"ab", 3: b"b", 4: b"", 5: b"ba"}
+
+
 # -- classifiers ------------------------------------------------------------------
 
 
